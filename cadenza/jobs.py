@@ -9,6 +9,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.plans import reports, warehouse
 from cadenza.sources.staging import Staging
@@ -144,3 +145,209 @@ def employee_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
 def genre_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
     return reports.genre_revenue_growth(w.fact_line_wide, w.dim_track)
+
+
+# Catalogue, customer and revenue insights ------------------------------------------------------
+
+from cadenza.plans import analytics, insights, quality, recommend  # noqa: E402
+from cadenza.operators import hierarchy  # noqa: E402
+
+
+def top_artists_by_albums(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.top_artists_by_albums(Lazy(spark, folder).dim_track)
+
+
+def top_artists_by_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.top_artists_by_tracks(Lazy(spark, folder).dim_track)
+
+
+def top_genres_by_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.top_genres_by_tracks(Lazy(spark, folder).dim_track)
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return insights.top_customers(w.fact_invoice, w.dim_customer)
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.monthly_revenue(Lazy(spark, folder).fact_invoice)
+
+
+def monthly_revenue_pivot_usd(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.monthly_revenue_pivot(insights.monthly_revenue(Lazy(spark, folder).fact_invoice), "total_usd")
+
+
+def monthly_revenue_pivot_ils(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.monthly_revenue_pivot(insights.monthly_revenue(Lazy(spark, folder).fact_invoice), "total_ils")
+
+
+def track_sales_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return insights.track_sales_by_name(w.dim_track, w.fact_invoice_line)
+
+
+def duration_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.duration_sales_correlation(track_sales_by_name(spark, folder))
+
+
+def spending_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.spending_summary(Lazy(spark, folder).fact_invoice)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_segments(Lazy(spark, folder).fact_invoice)
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.segment_summary(customer_segments(spark, folder))
+
+
+# Recommender -----------------------------------------------------------------------------------
+
+def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return recommend.purchase_history(w.dim_customer, w.fact_invoice, w.fact_invoice_line, w.dim_track)
+
+
+def favorite_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.favorite_genres(purchase_history(spark, folder))
+
+
+def track_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.track_popularity(purchase_history(spark, folder)).orderBy("genre_name", "track_id")
+
+
+def recommend_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommend_tracks(purchase_history(spark, folder))
+
+
+def recommend_tracks_by_line_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommend_tracks(purchase_history(spark, folder), weight="total_line")
+
+
+def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommendation_counts(recommend_tracks(spark, folder))
+
+
+# Further analyses ------------------------------------------------------------------------------
+
+def country_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_monthly_revenue(Lazy(spark, folder).fact_invoice)
+
+
+def country_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_sales_growth(Staging(spark, folder).invoice)
+
+
+def genre_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.genre_year_pivot(w.fact_line_wide, w.dim_track)
+
+
+def top_tracks_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.top_tracks_per_genre(w.fact_invoice_line, w.dim_track)
+
+
+def artist_revenue_rank_in_genre(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.artist_revenue_rank_in_genre(w.fact_invoice_line, w.dim_track)
+
+
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_purchase_gaps(Staging(spark, folder).invoice)
+
+
+def customer_first_year_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_first_year_cohorts(Staging(spark, folder).invoice)
+
+
+def support_rep_workload(spark: SparkSession, folder: str) -> DataFrame:
+    s = Staging(spark, folder)
+    return analytics.support_rep_workload(s.employee, s.shopper, s.invoice)
+
+
+def invoice_day_rates_all_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.operators.asof import rate_calendar
+
+    s = Staging(spark, folder)
+    return analytics.invoice_day_rates_all_quotes(s.invoice, rate_calendar(s.fx_rate))
+
+
+def rate_staleness_report(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.rate_staleness_report(w.stg.invoice, w.calendar)
+
+
+def header_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = Staging(spark, folder)
+    return analytics.header_line_reconciliation(s.invoice, s.invoice_line)
+
+
+def ils_header_line_gap(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.ils_header_line_gap(w.fact_invoice, w.fact_invoice_line)
+
+
+def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.email_domain_counts(Lazy(spark, folder).dim_customer)
+
+
+def genre_duration_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.genre_duration_summary(Lazy(spark, folder).dim_track)
+
+
+def playlist_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.playlist_genre_mix(w.dim_playlist, w.dim_track)
+
+
+def customer_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_spend_rank(Staging(spark, folder).invoice)
+
+
+def invoice_value_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.invoice_value_by_year(Staging(spark, folder).invoice)
+
+
+def segment_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.segment_mix_by_country(customer_segments(spark, folder), Staging(spark, folder).shopper)
+
+
+def approx_distinct_buyers_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return analytics.approx_distinct_buyers_per_genre(w.fact_invoice_line, w.fact_invoice, w.dim_track)
+
+
+def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_spend_quantiles(Staging(spark, folder).invoice)
+
+
+def heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_hitter_tracks(Staging(spark, folder).invoice_line)
+
+
+# Data quality ----------------------------------------------------------------------------------
+
+def staging_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = Staging(spark, folder)
+    return quality.staging_integrity_report(
+        s.invoice_line, s.invoice, s.shopper, s.employee, s.track, s.album, s.artist, s.genre, s.playlist_track, s.department
+    )
+
+
+# Hierarchy -------------------------------------------------------------------------------------
+
+def employee_reporting_depth(spark: SparkSession, folder: str) -> DataFrame:
+    emp = Staging(spark, folder).employee
+    return hierarchy.reporting_depth(emp, "employeeid", "reportsto").select(
+        F.col("id").alias("employee_id"), "top_id", "depth"
+    ).orderBy("employee_id")
+
+
+def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = Staging(spark, folder)
+    from cadenza.plans.staff import manager_team_sales as build
+
+    return build(s.employee, s.shopper, s.invoice)

@@ -22,4 +22,4 @@ def reference_sql(name: str) -> str:
     views = "\n".join(line for line in views.splitlines() if not line.lstrip().startswith("--"))
     body = (_HERE / f"{name}.sql").read_text().strip()
     joiner = " " if body.upper().startswith("SELECT") else ",\n"
-    return f"WITH {views.strip()}{joiner}{body}"
+    return f"WITH RECURSIVE {views.strip()}{joiner}{body}"
