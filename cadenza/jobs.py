@@ -79,36 +79,71 @@ def invoice_rate_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def currency_rates_load(spark: SparkSession, folder: str) -> DataFrame:
-    """USD to ILS rate in force on every distinct invoice day."""
-    return Lazy(spark, folder).currency_rates
+    """USD to ILS rate in force on every distinct invoice day, stored as staging table
+    ``stg.currency_rates`` so that recomputation makes no new lookups."""
+    from cadenza.plans.ingest import store_currency_rates
+
+    return store_currency_rates(Lazy(spark, folder).currency_rates)
+
+
+def _publish(df: DataFrame, name: str, **layout) -> DataFrame:
+    from cadenza.sources.sinks import replace_table
+
+    return replace_table(df, name, **layout).select(*df.columns)
 
 
 def dim_currency(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).dim_currency
+    return _publish(Lazy(spark, folder).dim_currency, "dwh.dim_currency")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).dim_customer
+    return _publish(Lazy(spark, folder).dim_customer, "dwh.dim_customer")
 
 
 def dim_track(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).dim_track
+    return _publish(Lazy(spark, folder).dim_track, "dwh.dim_track")
 
 
 def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).dim_employee
+    return _publish(Lazy(spark, folder).dim_employee, "dwh.dim_employee")
 
 
 def dim_playlist(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).dim_playlist
+    return _publish(Lazy(spark, folder).dim_playlist, "dwh.dim_playlist")
 
 
 def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).fact_invoice
+    """Invoice fact, stored in invoice-year folders with rows range-partitioned by date."""
+    df = Lazy(spark, folder).fact_invoice
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.withColumn("invoice_year", F.year("invoice_date")).repartitionByRange(n, "invoice_date").sortWithinPartitions("invoice_date")
+    from cadenza.sources.sinks import replace_table
+
+    return replace_table(laid_out, "dwh.fact_invoice", partition_by=["invoice_year"]).select(*warehouse.FACT_INVOICE_COLUMNS)
 
 
 def fact_invoice_line(spark: SparkSession, folder: str) -> DataFrame:
-    return Lazy(spark, folder).fact_invoice_line
+    """Invoice line fact, bucketed and sorted by invoice id for joins to the invoice fact."""
+    df = Lazy(spark, folder).fact_invoice_line
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _publish(df.repartition(n, "invoice_id"), "dwh.fact_invoice_line", bucket_by=(n, ["invoice_id"]), sort_by=["invoice_id"])
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all seven warehouse tables and the ranking view; one row count per table."""
+    return warehouse.build_warehouse(Staging(spark, folder), "dwh", AS_OF)
+
+
+def invoice_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split distinct invoice lines into loadable ones (``stg.invoice_line_clean``) and rejected
+    ones with their reason (``stg.invoice_line_quarantine``); return the rejected lines."""
+    from cadenza.plans.quality import split_invoice_lines
+    from cadenza.sources.sinks import replace_table
+
+    s = Staging(spark, folder)
+    accepted, rejected = split_invoice_lines(s.invoice_line, s.invoice, s.track)
+    replace_table(accepted, "stg.invoice_line_clean")
+    return replace_table(rejected, "stg.invoice_line_quarantine")
 
 
 # SQL analyses ----------------------------------------------------------------------------------

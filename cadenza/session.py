@@ -49,3 +49,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (pandas batch functions) refer to this package's code. On a
+    cluster the package may be installed on every node; otherwise it is zipped and added to the
+    context, which distributes it with the tasks.
+    """
+    import importlib.util
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = Path(importlib.util.find_spec("cadenza").origin).parent
+    archive = Path(tempfile.mkdtemp(prefix="cadenza-lib-")) / "cadenza.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in pkg_dir.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("cadenza") / path.relative_to(pkg_dir))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(id(sc))
