@@ -386,3 +386,55 @@ def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
     from cadenza.plans.staff import manager_team_sales as build
 
     return build(s.employee, s.shopper, s.invoice)
+
+
+# Streaming loads -------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    import os
+    import uuid
+
+    from cadenza.session import scratch_path
+
+    root = scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+
+
+def _staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A staging table read as a stream: its Parquet file, matched by a one-file glob."""
+    import os
+
+    from cadenza.streaming.core import file_stream
+
+    schema = Staging(spark, folder).table(table).schema
+    return file_stream(spark, os.path.join(folder, f"{table}.parque[t]"), schema)
+
+
+def fact_invoice_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.streaming.loads import load_line_fact_stream
+
+    w = Lazy(spark, folder)
+    table, ck = _stream_paths(spark, "fact_invoice_line")
+    return load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
+
+
+def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.streaming.loads import daily_revenue_stream as run
+
+    table, ck = _stream_paths(spark, "daily_revenue")
+    return run(_staging_stream(spark, folder, "invoice"), table, ck).orderBy("invoice_day")
+
+
+def track_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.streaming.loads import track_sales_stream as run
+
+    table, ck = _stream_paths(spark, "track_sales")
+    return run(_staging_stream(spark, folder, "invoice_line"), table, ck).orderBy("track_id")
+
+
+def fact_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.streaming.loads import upsert_invoice_fact
+
+    w = Lazy(spark, folder)
+    table, ck = _stream_paths(spark, "fact_invoice")
+    return upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
