@@ -60,21 +60,30 @@ def track_popularity(history: DataFrame, weight: str = "total_usd") -> DataFrame
 
 def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, weight: str = "total_usd") -> DataFrame:
     """Up to ``per_genre`` most popular unbought tracks in each of a customer's ``genres``
-    favourite genres; nothing for customers without purchases and no backfill across genres."""
-    favs = favorite_genres(history, genres, weight).select("customer_id", "genre_name", F.col("total_spent").alias("customer_genre_spent"))
-    ranked = track_popularity(history, weight).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("genre_name").orderBy(F.col("total_spent").desc(), "track_id"))
+    favourite genres; nothing for customers without purchases and no backfill across genres.
+
+    The history is first collapsed to one row per (customer, genre, track) with the summed weight;
+    favourites, popularity and ownership all derive from that table.
+    """
+    bought = (
+        history.where(F.col("genre_name").isNotNull())
+        .groupBy("customer_id", "genre_name", "track_id", "track_name")
+        .agg(F.sum(weight).alias("_w"))
     )
-    owned = history.where(F.col("track_id").isNotNull()).select("customer_id", "track_id").distinct()
-    owned_per_genre = (
-        history.where(F.col("track_id").isNotNull() & F.col("genre_name").isNotNull())
-        .groupBy("customer_id", "genre_name").agg(F.count_distinct("track_id").alias("_owned"))
+    fav_sums = bought.groupBy("customer_id", "genre_name").agg(
+        money(F.coalesce(F.sum("_w"), F.lit(0))).alias("customer_genre_spent"), F.count_distinct("track_id").alias("_owned")
     )
-    expanded = (
-        favs.join(owned_per_genre, ["customer_id", "genre_name"], "left")
-        .withColumn("_rank", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_owned"), F.lit(0)) + F.lit(per_genre))))
-        .drop("_owned")
+    favs = top_n_per_group(fav_sums, ["customer_id"], [F.col("customer_genre_spent").desc(), F.col("genre_name")], genres)
+    popularity = (
+        bought.where(F.col("track_name").isNotNull())
+        .groupBy("genre_name", "track_id", "track_name")
+        .agg(money(F.coalesce(F.sum("_w"), F.lit(0))).alias("total_spent"))
+    )
+    ranked = popularity.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("genre_name").orderBy(F.col("total_spent").desc(), "track_id"))
     )
+    owned = bought.select("customer_id", "track_id").distinct()
+    expanded = favs.withColumn("_rank", F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(per_genre)))).drop("_owned")
     candidates = expanded.join(ranked, ["genre_name", "_rank"]).join(owned, ["customer_id", "track_id"], "left_anti")
     picked = top_n_per_group(candidates, ["customer_id", "genre_name"], [F.col("_rank")], per_genre)
     return picked.select(
