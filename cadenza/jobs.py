@@ -438,3 +438,26 @@ def fact_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
     table, ck = _stream_paths(spark, "fact_invoice")
     return upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
+
+
+# Learned models and basket analysis ------------------------------------------------------------
+
+def learned_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.plans import learned
+
+    w = Lazy(spark, folder)
+    return learned.learned_spend_segments(learned.customer_features(w.fact_invoice, w.fact_invoice_line, w.dim_track))
+
+
+def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.plans import learned
+
+    w = Lazy(spark, folder)
+    known = w.fact_invoice.join(w.dim_customer.select("customer_id"), "customer_id", "left_semi")
+    return learned.learned_track_recommendations(learned.purchase_matrix(known, w.fact_invoice_line))
+
+
+def track_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.plans import learned
+
+    return learned.track_copurchase_pairs(Lazy(spark, folder).fact_invoice_line)
