@@ -75,4 +75,4 @@ def ancestor_pairs(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             break
         found = found.unionByName(new).checkpoint()
         frontier = new
-    return found
+    return found.select("id", "anc")
