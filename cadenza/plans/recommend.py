@@ -71,7 +71,8 @@ def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, we
         .agg(F.sum(weight).alias("_w"))
     )
     fav_sums = bought.groupBy("customer_id", "genre_name").agg(
-        money(F.coalesce(F.sum("_w"), F.lit(0))).alias("customer_genre_spent"), F.count_distinct("track_id").alias("_owned")
+        # Rows are unique per (customer, genre, track), so a plain count is the distinct count.
+        money(F.coalesce(F.sum("_w"), F.lit(0))).alias("customer_genre_spent"), F.count(F.lit(1)).alias("_owned")
     )
     favs = top_n_per_group(fav_sums, ["customer_id"], [F.col("customer_genre_spent").desc(), F.col("genre_name")], genres)
     popularity = (

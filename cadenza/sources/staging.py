@@ -48,14 +48,17 @@ class Staging:
 def unique_invoices(invoice: DataFrame) -> DataFrame:
     """One row per invoiceid. Rows sharing an invoiceid are identical copies.
 
-    The shuffle this needs hash-partitions by invoiceid, which later joins on the invoice key reuse.
+    Copies are rare, so a map-side partial de-duplication would hash every row for almost no
+    reduction; the rows are hash-partitioned by invoiceid first and de-duplicated after the shuffle.
+    Later joins on the invoice key reuse this partitioning.
     """
-    return invoice.dropDuplicates(["invoiceid"])
+    return invoice.repartition("invoiceid").dropDuplicates(["invoiceid"])
 
 
 def unique_lines(invoice_line: DataFrame) -> DataFrame:
-    """One row per invoicelineid. Rows sharing an invoicelineid are identical copies."""
-    return invoice_line.dropDuplicates(["invoicelineid"])
+    """One row per invoicelineid. Rows sharing an invoicelineid are identical copies (see
+    ``unique_invoices`` for why the shuffle comes first)."""
+    return invoice_line.repartition("invoicelineid").dropDuplicates(["invoicelineid"])
 
 
 def unique_rates(fx_rate: DataFrame) -> DataFrame:
