@@ -124,9 +124,12 @@ def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_invoice_line(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice line fact, bucketed and sorted by invoice id for joins to the invoice fact."""
-    df = Lazy(spark, folder).fact_invoice_line
+    w = Lazy(spark, folder)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _publish(df.repartition(n, "invoice_id"), "dwh.fact_invoice_line", bucket_by=(n, ["invoice_id"]), sort_by=["invoice_id"])
+    df = warehouse.bucketed_line_fact(
+        w.stg.invoice_line, w.stg.invoice, n, lambda d: w.calendar.attach(d, F.to_date("invoice_date"), "left", prefix="_r")
+    )
+    return _publish(df, "dwh.fact_invoice_line", bucket_by=(n, ["invoice_id"]), sort_by=["invoice_id"])
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
