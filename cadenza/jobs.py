@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import reports, warehouse
+from cadenza.operators import hierarchy
+from cadenza.plans import analytics, insights, quality, recommend, reports, warehouse
 from cadenza.sources.staging import Staging
 
 # Build day used for tenure in the registered jobs, so their results do not depend on the run date.
@@ -187,8 +188,6 @@ def genre_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 # Catalogue, customer and revenue insights ------------------------------------------------------
 
-from cadenza.plans import analytics, insights, quality, recommend  # noqa: E402
-from cadenza.operators import hierarchy  # noqa: E402
 
 
 def top_artists_by_albums(spark: SparkSession, folder: str) -> DataFrame:

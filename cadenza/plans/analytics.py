@@ -13,8 +13,8 @@ from cadenza.functions import calendar_day, growth_percent, money
 from cadenza.operators.asof import RateCalendar, resolve_days
 from cadenza.operators.ranking import global_rank
 from cadenza.operators.stats import exact_describe, exact_quantiles
-from cadenza.operators.windows import previous_value, rank_in_group, top_n_per_group
-from cadenza.plans.insights import PIVOT_YEARS, customer_spend
+from cadenza.operators.windows import previous_value, top_n_per_group
+from cadenza.plans.insights import PIVOT_YEARS
 from cadenza.sources.staging import unique_invoices, unique_lines
 
 
@@ -89,8 +89,11 @@ def artist_revenue_rank_in_genre(fact_line: DataFrame, dim_track: DataFrame) ->
         .groupBy("genre_name", "artist_name")
         .agg(_zero_sum("_s").alias("revenue_usd"))
     )
-    ranked = rank_in_group(per_artist, ["genre_name"], [F.col("revenue_usd").desc()], "artist_rank")
-    return ranked.select("genre_name", "artist_name", "revenue_usd", F.col("artist_rank").cast("int")).orderBy("genre_name", "artist_rank", "artist_name")
+    # Artists per genre grow with the catalogue, so the rank uses distributed ranking, not a window.
+    ranked = global_rank(per_artist, "revenue_usd", ["genre_name"])
+    return ranked.select(
+        "genre_name", "artist_name", "revenue_usd", F.col("rank_desc").cast("int").alias("artist_rank")
+    ).orderBy("genre_name", "artist_rank", "artist_name")
 
 
 def repeat_purchase_gaps(invoice: DataFrame) -> DataFrame:

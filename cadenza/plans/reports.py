@@ -20,7 +20,9 @@ SALES_BUCKETS = ("0", "1-5", "6-10", ">10")
 def playlist_size_extremes(dim_playlist: DataFrame) -> DataFrame:
     """Playlists tied for the most and for the fewest distinct tracks, with the mean size of all
     playlists (rounded to 2 places)."""
-    sizes = dim_playlist.groupBy("playlist_id").agg(F.count_distinct("track_id").alias("tracks_count"))
+    # Memberships are distinct (playlist, track) pairs, so counting rows counts distinct tracks;
+    # the partial count absorbs catch-all playlists holding a large share of memberships.
+    sizes = dim_playlist.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("tracks_count"))
     mean = sizes.agg(round_div(F.sum("tracks_count"), F.count(F.lit(1)), 2, 0).alias("avg_tracks_count"))
     ext = rank_extremes(sizes, "tracks_count", 1).where((F.col("rank_max") == 1) | (F.col("rank_min") == 1))
     out = ext.withColumn("avg_tracks_count", mean.scalar())

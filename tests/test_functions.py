@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cadenza.functions import (
     completed_years, duration_mm_ss, duration_seconds, email_domain, growth_percent, right_closed_label,

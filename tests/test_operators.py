@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from cadenza.operators.asof import rate_calendar, resolve_days
 from cadenza.operators.hierarchy import ancestor_pairs, reporting_depth
