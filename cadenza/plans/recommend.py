@@ -9,11 +9,13 @@ ranks ``1 .. p + 3``, joined on (genre, rank), which is linear in the purchases
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions import money
+from cadenza.operators.ranking import ordered_positions
 from cadenza.operators.windows import top_n_per_group
+from cadenza.session import checkpoint_root
 
 HISTORY_COLUMNS = [
     "customer_id", "invoice_id", "total_usd", "invoice_line_id", "track_id", "total_line",
@@ -65,10 +67,13 @@ def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, we
     The history is first collapsed to one row per (customer, genre, track) with the summed weight;
     favourites, popularity and ownership all derive from that table.
     """
+    checkpoint_root(history.sparkSession)
+    # Read three times below, so it is stored once in the checkpoint folder.
     bought = (
         history.where(F.col("genre_name").isNotNull())
         .groupBy("customer_id", "genre_name", "track_id", "track_name")
         .agg(F.sum(weight).alias("_w"))
+        .checkpoint()
     )
     fav_sums = bought.groupBy("customer_id", "genre_name").agg(
         # Rows are unique per (customer, genre, track), so a plain count is the distinct count.
@@ -80,9 +85,8 @@ def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, we
         .groupBy("genre_name", "track_id", "track_name")
         .agg(money(F.coalesce(F.sum("_w"), F.lit(0))).alias("total_spent"))
     )
-    ranked = popularity.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("genre_name").orderBy(F.col("total_spent").desc(), "track_id"))
-    )
+    # A genre's tracks grow with the catalogue, so they are numbered without a window per genre.
+    ranked = ordered_positions(popularity, ["genre_name"], "total_spent", "track_id", "_rank")
     owned = bought.select("customer_id", "track_id").distinct()
     expanded = favs.withColumn("_rank", F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(per_genre)))).drop("_owned")
     candidates = expanded.join(ranked, ["genre_name", "_rank"]).join(owned, ["customer_id", "track_id"], "left_anti")

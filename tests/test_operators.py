@@ -125,3 +125,18 @@ def test_ancestor_pairs_with_loop(spark):
     df = spark.createDataFrame(rows, "employeeid long, reportsto long")
     got = sorted(tuple(r) for r in ancestor_pairs(df, "employeeid", "reportsto").collect())
     assert got == [(2, 1), (3, 1), (3, 2), (5, 5), (5, 6), (6, 5), (6, 6)]
+
+
+def test_ordered_positions_match_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cadenza.operators.ranking import ordered_positions
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice("xyz"), i, rnd.choice([None, 1, 2, 2, 3, 5, 8])) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    got = {(r["g"], r["t"]): r["pos"] for r in ordered_positions(df, ["g"], "v", "t", "pos", buckets=5).collect()}
+    want_df = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "t")))
+    want = {(r["g"], r["t"]): r["pos"] for r in want_df.collect()}
+    assert got == want
