@@ -463,3 +463,15 @@ def track_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
     from cadenza.plans import learned
 
     return learned.track_copurchase_pairs(Lazy(spark, folder).fact_invoice_line)
+
+
+def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of yearly USD line revenue."""
+    w = Lazy(spark, folder)
+    return analytics.genre_share_by_year(w.fact_line_wide, w.dim_track)
+
+
+def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and USD line revenue per media type and year."""
+    w = Lazy(spark, folder)
+    return analytics.media_type_revenue(w.fact_line_wide, w.stg.track)

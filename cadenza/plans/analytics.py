@@ -340,3 +340,50 @@ def heavy_hitter_tracks(invoice_line: DataFrame, share: float = 0.01) -> DataFra
     counts = lines.groupBy(F.col("trackid").alias("track_id")).agg(F.count(F.lit(1)).alias("approx_lines"))
     total = lines.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("approx_lines") >= F.lit(share) * total).orderBy(F.col("approx_lines").desc(), "track_id")
+
+
+def genre_share_by_year(fact_line_wide: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Each genre name's USD line revenue per calendar year and its share of that year's line
+    revenue over all named genres (shares of a year add up to 1).
+
+    Lines are summed per track and year first; the yearly totals come from the per-genre rows, a
+    table bounded by genres times years.
+    """
+    per_track = (
+        fact_line_wide.where(F.col("invoice_date").isNotNull())
+        .groupBy("track_id", F.year("invoice_date").alias("year"))
+        .agg(F.sum("total_line").alias("_s"))
+    )
+    per_genre = (
+        per_track.join(dim_track.select("track_id", "genre_name"), "track_id")
+        .where(F.col("genre_name").isNotNull())
+        .groupBy("year", "genre_name")
+        .agg(_zero_sum("_s").alias("revenue_usd"))
+    )
+    year_total = F.sum("revenue_usd").over(Window.partitionBy("year"))
+    return per_genre.select(
+        F.col("year").cast("int"), "genre_name", "revenue_usd",
+        F.when(year_total != 0, F.col("revenue_usd").cast("double") / year_total.cast("double")).alias("share"),
+    ).orderBy("year", F.col("revenue_usd").desc(), "genre_name")
+
+
+def media_type_revenue(fact_line_wide: DataFrame, track: DataFrame) -> DataFrame:
+    """Lines, units and USD line revenue per media type id and calendar year. Media types have no
+    name table, so the id is reported; lines whose track is unknown are left out."""
+    per_track = (
+        fact_line_wide.where(F.col("invoice_date").isNotNull())
+        .groupBy("track_id", F.year("invoice_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("total_line").alias("_s"))
+    )
+    media = track.select(F.col("trackid").alias("track_id"), F.col("mediatypeid").alias("media_type_id"))
+    return (
+        per_track.join(media, "track_id")
+        .groupBy("media_type_id", "year")
+        .agg(
+            F.sum("_lines").cast("long").alias("lines"),
+            F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units"),
+            _zero_sum("_s").alias("revenue_usd"),
+        )
+        .select("media_type_id", F.col("year").cast("int"), "lines", "units", "revenue_usd")
+        .orderBy("media_type_id", "year")
+    )
