@@ -67,3 +67,38 @@ def test_daily_revenue_updates_old_days(spark, data_root):
         F.count(F.lit(1)), F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)")
     )
     assert _rows(result) == _rows(expected)
+
+
+def test_invoice_upsert_merges_repeated_batches(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    staged = os.path.join(work, "staged")
+    schema = _split(spark, os.path.join(folder, "invoice.parquet"), staged, 2)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    cal = rate_calendar(spark.read.parquet(os.path.join(folder, "fx_rate.parquet")), "USD", "ILS")
+    # The second batch repeats the first one's rows, as a re-delivery would.
+    os.rename(os.path.join(staged, "part0"), os.path.join(landing, "part0"))
+    loads.upsert_invoice_fact(file_stream(spark, os.path.join(landing, "*"), schema), cal, table, ck)
+    spark.read.parquet(os.path.join(landing, "part0")).write.parquet(os.path.join(landing, "again0"))
+    os.rename(os.path.join(staged, "part1"), os.path.join(landing, "part1"))
+    result = loads.upsert_invoice_fact(file_stream(spark, os.path.join(landing, "*"), schema), cal, table, ck)
+    again = loads.upsert_invoice_fact(file_stream(spark, os.path.join(landing, "*"), schema), cal, table, ck)
+    expected = warehouse.fact_invoice(spark.read.parquet(os.path.join(folder, "invoice.parquet")), cal)
+    assert _rows(result) == _rows(expected) == _rows(again)
+
+
+def test_track_sales_ignores_resent_lines(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "landing")
+    src = spark.read.parquet(os.path.join(folder, "invoice_line.parquet"))
+    src.write.parquet(os.path.join(landing, "a"))
+    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    loads.track_sales_stream(file_stream(spark, os.path.join(landing, "*"), src.schema), table, ck)
+    src.limit(500).write.parquet(os.path.join(landing, "b"))
+    result = loads.track_sales_stream(file_stream(spark, os.path.join(landing, "*"), src.schema), table, ck)
+    lines = src.dropDuplicates(["invoicelineid"]).where("trackid is not null")
+    expected = lines.groupBy("trackid").agg(F.count(F.lit(1)), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"))
+    assert _rows(result) == _rows(expected)
