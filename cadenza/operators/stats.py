@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.ranking import value_ranks
+from cadenza.session import materialize
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str], group_cols: list[str] | None = None) -> DataFrame:
@@ -39,8 +40,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], names: Seque
 
 def exact_describe(df: DataFrame, value: str, group_cols: list[str] | None = None) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75, max of ``value`` per group, as doubles
-    (count as a long). Nulls are ignored."""
+    (count as a long). Nulls are ignored. The input is read twice, so it is stored once first."""
     groups = list(group_cols or [])
+    df = materialize(df, "ranked-input")
     v = F.col(value)
     basic = df.groupBy(*groups).agg(
         F.count(v).alias("count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadenza.functions import money
 from cadenza.operators.ranking import ordered_positions
 from cadenza.operators.windows import top_n_per_group
-from cadenza.session import checkpoint_root
+from cadenza.session import materialize
 
 HISTORY_COLUMNS = [
     "customer_id", "invoice_id", "total_usd", "invoice_line_id", "track_id", "total_line",
@@ -67,13 +67,12 @@ def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, we
     The history is first collapsed to one row per (customer, genre, track) with the summed weight;
     favourites, popularity and ownership all derive from that table.
     """
-    checkpoint_root(history.sparkSession)
-    # Read three times below, so it is stored once in the checkpoint folder.
-    bought = (
+    # Read three times below, so it is stored once.
+    bought = materialize(
         history.where(F.col("genre_name").isNotNull())
         .groupBy("customer_id", "genre_name", "track_id", "track_name")
-        .agg(F.sum(weight).alias("_w"))
-        .checkpoint()
+        .agg(F.sum(weight).alias("_w")),
+        "purchases-by-track",
     )
     fav_sums = bought.groupBy("customer_id", "genre_name").agg(
         # Rows are unique per (customer, genre, track), so a plain count is the distinct count.

@@ -76,3 +76,18 @@ def ship_library(spark: SparkSession) -> None:
                 zf.write(path, Path("cadenza") / path.relative_to(pkg_dir))
     sc.addPyFile(str(archive))
     _SHIPPED.add(id(sc))
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the plan runs exactly once, the stored table is
+    columnar, and Spark sees its real size when planning joins on it. Use it for intermediate
+    results that are read several times.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
