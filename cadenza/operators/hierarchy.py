@@ -2,8 +2,9 @@
 
 Depth and top are found by pointer doubling: every round, each row jumps to its pointer's pointer
 and adds its distance, so a chain of length d resolves in about log2(d) rounds of one join each.
-Rows that never reach a top are on or below a loop. Lineage is cut with ``checkpoint()`` every
-round, so a lost executor recomputes one round, not the whole history.
+Rows that never reach a top are on or below a loop. Each round's state is stored as a table in
+the shared checkpoint folder, which cuts the lineage: a lost executor recomputes one round, not
+the whole history.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import checkpoint_root
+from cadenza.session import materialize
 
 
 def reporting_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -20,8 +21,6 @@ def reporting_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame
     A row whose parent is null or matches no row is a top (depth 0). Rows on or below a loop get
     null top_id and depth.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     ids = nodes.select(F.col(id_col).alias("id")).distinct()
     links = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = ids.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
@@ -29,7 +28,8 @@ def reporting_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame
         "id",
         F.when(F.col("_known").isNull(), F.col("id")).otherwise(F.col("parent")).alias("ptr"),
         F.when(F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-    ).checkpoint()
+    )
+    state = materialize(state, "hierarchy")
     tops = state.where(F.col("ptr") == F.col("id")).select(F.col("id").alias("top"))
     n = state.count()
     span = 1
@@ -38,7 +38,8 @@ def reporting_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame
         jumped = state.join(step, "ptr").select(
             "id", F.col("_next").alias("ptr"), (F.col("dist") + F.col("_more")).alias("dist"),
             (F.col("_next") != F.col("ptr")).alias("_moved"),
-        ).checkpoint()
+        )
+        jumped = materialize(jumped, "hierarchy")
         span *= 2
         moved = jumped.where("_moved").limit(1).count()
         state = jumped.drop("_moved")
@@ -59,20 +60,20 @@ def ancestor_pairs(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     before and keeps the new ones, so it stops after the longest chain, also on loops. Its size is
     rows times depth.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     ids = nodes.select(F.col(id_col).alias("anc")).distinct()
-    edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc")).where(F.col("anc").isNotNull()).join(
-        ids, "anc", "left_semi"
-    ).distinct().checkpoint()
+    edges = materialize(
+        nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc")).where(F.col("anc").isNotNull())
+        .join(ids, "anc", "left_semi").distinct(),
+        "hierarchy",
+    )
     parent = edges.select(F.col("id").alias("anc"), F.col("anc").alias("_up"))
     found = edges
     frontier = edges
     while True:
         nxt = frontier.join(parent, "anc").select("id", F.col("_up").alias("anc")).distinct()
-        new = nxt.join(found, ["id", "anc"], "left_anti").checkpoint()
+        new = materialize(nxt.join(found, ["id", "anc"], "left_anti"), "hierarchy")
         if new.limit(1).count() == 0:
             break
-        found = found.unionByName(new).checkpoint()
+        found = materialize(found.unionByName(new), "hierarchy")
         frontier = new
     return found.select("id", "anc")

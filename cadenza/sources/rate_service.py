@@ -99,3 +99,29 @@ def fetch_rates(days: DataFrame, day_col: str, fetch: Callable, base: str = "USD
     ship_library(days.sparkSession)
     distinct_days = days.select(F.col(day_col).alias("day")).where(F.col("day").isNotNull()).distinct()
     return distinct_days.repartition(partitions, "day").mapInPandas(run, RATE_ROW_SCHEMA)
+
+
+RATE_DOCUMENT_SCHEMA = "date STRING, base STRING, rates MAP<STRING, DECIMAL(12,6)>"
+
+
+def parse_rate_documents(answers: DataFrame, day_col: str, doc_col: str, quote: str = "ILS") -> DataFrame:
+    """Typed rate rows from stored service answers (one JSON document per requested day), parsed
+    inside the JVM.
+
+    A null document stands for a failed request and its day is skipped. A document that does not
+    parse, or lacks the date, the base or the quoted rate, fails the job, as the service's format
+    has changed.
+    """
+    doc = F.from_json(F.col(doc_col), RATE_DOCUMENT_SCHEMA)
+    rate = F.try_element_at(doc.getField("rates"), F.lit(quote))
+    answered = answers.where(F.col(doc_col).isNotNull()).select(F.col(day_col).alias("requested_date"), doc.alias("_doc"), rate.alias("_rate"))
+    well_formed = F.col("_doc").getField("date").isNotNull() & F.col("_doc").getField("base").isNotNull() & F.col("_rate").isNotNull()
+    failure = F.raise_error(F.concat(F.lit("malformed rate answer for "), F.col("requested_date").cast("string")))
+    # The check is part of an output column, so the optimizer cannot prune it away.
+    return answered.select(
+        F.col("requested_date").cast("date"),
+        F.to_date(F.col("_doc").getField("date")).alias("api_rate_date"),
+        F.col("_doc").getField("base").alias("from_currency"),
+        F.lit(quote).alias("to_currency"),
+        F.when(well_formed, F.col("_rate")).otherwise(failure.cast("decimal(12,6)")).alias("exchange_rate"),
+    )

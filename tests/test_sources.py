@@ -80,3 +80,16 @@ def test_fetch_fails_on_malformed_answer(spark):
     with pytest.raises(Exception) as err:
         fetch_rates(days, "d", FlakyService(malformed=True), pause_seconds=0).collect()
     assert "MalformedAnswer" in str(err.value) or "lacks" in str(err.value)
+
+
+def test_parse_stored_rate_documents(spark):
+    from cadenza.sources.rate_service import parse_rate_documents
+
+    # Stored answers made up for the test: one good, one failed request (null).
+    rows = [(dt.date(2024, 1, 6), '{"date": "2024-01-05", "base": "USD", "rates": {"ILS": 3.612345}}'), (dt.date(2024, 1, 7), None)]
+    df = spark.createDataFrame(rows, "d date, doc string")
+    got = [tuple(r) for r in parse_rate_documents(df, "d", "doc").collect()]
+    assert got == [(dt.date(2024, 1, 6), dt.date(2024, 1, 5), "USD", "ILS", Decimal("3.612345"))]
+    bad = spark.createDataFrame([(dt.date(2024, 1, 8), '{"date": "2024-01-08", "base": "USD", "rates": {}}')], "d date, doc string")
+    with pytest.raises(Exception):
+        parse_rate_documents(bad, "d", "doc").collect()
