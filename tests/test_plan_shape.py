@@ -23,8 +23,8 @@ def test_no_cartesian_or_python(spark, sf001, name):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.country_sales_rankings(spark, sf001))
+    plan = _plan(jobs.monthly_revenue(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "invoice.parquet" in line]
     assert scans
     for s in scans:
-        assert "billingaddress" not in s and "customerid" not in s
+        assert "billingaddress" not in s and "customerid" not in s and "billingcountry" not in s
