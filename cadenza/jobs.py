@@ -71,6 +71,21 @@ class Lazy:
     def fact_invoice_line(self) -> DataFrame:
         return self.fact_line_wide.select(*warehouse.FACT_LINE_COLUMNS)
 
+    # The same facts without the ILS columns, for analyses that only use USD amounts: they need no
+    # rate lookup at all.
+
+    @cached_property
+    def invoice_usd(self) -> DataFrame:
+        return warehouse.invoice_headers(self.stg.invoice)
+
+    @cached_property
+    def line_usd_wide(self) -> DataFrame:
+        return warehouse.fact_invoice_line_wide(self.stg.invoice_line, self.stg.invoice, None)
+
+    @cached_property
+    def line_usd(self) -> DataFrame:
+        return self.line_usd_wide.drop("invoice_date", "customer_id")
+
 
 # Ingestion and warehouse -----------------------------------------------------------------------
 
@@ -158,27 +173,27 @@ def playlist_size_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_sales_buckets(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return reports.track_sales_buckets(w.dim_track, w.fact_invoice_line)
+    return reports.track_sales_buckets(w.dim_track, w.line_usd)
 
 
 def country_sales_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_sales_rankings(Lazy(spark, folder).fact_invoice)
+    return reports.country_sales_rankings(Lazy(spark, folder).invoice_usd)
 
 
 def country_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    ranks = reports.country_sales_rankings(w.fact_invoice)
-    return reports.country_genre_mix(ranks, w.fact_invoice, w.fact_invoice_line, w.dim_track)
+    ranks = reports.country_sales_rankings(w.invoice_usd)
+    return reports.country_genre_mix(ranks, w.invoice_usd, w.line_usd, w.dim_track)
 
 
 def customer_behavior_by_country(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return reports.customer_behavior_by_country(w.dim_customer, w.fact_invoice)
+    return reports.customer_behavior_by_country(w.dim_customer, w.invoice_usd)
 
 
 def employee_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return reports.employee_sales_growth(w.dim_employee, w.dim_customer, w.fact_invoice)
+    return reports.employee_sales_growth(w.dim_employee, w.dim_customer, w.invoice_usd)
 
 
 def genre_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +236,7 @@ def monthly_revenue_pivot_ils(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_sales_by_name(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return insights.track_sales_by_name(w.dim_track, w.fact_invoice_line)
+    return insights.track_sales_by_name(w.dim_track, w.line_usd)
 
 
 def duration_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +244,7 @@ def duration_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spending_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.spending_summary(Lazy(spark, folder).fact_invoice)
+    return insights.spending_summary(Lazy(spark, folder).invoice_usd)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +259,7 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return recommend.purchase_history(w.dim_customer, w.fact_invoice, w.fact_invoice_line, w.dim_track)
+    return recommend.purchase_history(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track)
 
 
 def favorite_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,17 +294,17 @@ def country_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return analytics.genre_year_pivot(w.fact_line_wide, w.dim_track)
+    return analytics.genre_year_pivot(w.line_usd_wide, w.dim_track)
 
 
 def top_tracks_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return analytics.top_tracks_per_genre(w.fact_invoice_line, w.dim_track)
+    return analytics.top_tracks_per_genre(w.line_usd, w.dim_track)
 
 
 def artist_revenue_rank_in_genre(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return analytics.artist_revenue_rank_in_genre(w.fact_invoice_line, w.dim_track)
+    return analytics.artist_revenue_rank_in_genre(w.line_usd, w.dim_track)
 
 
 def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +369,7 @@ def segment_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_buyers_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     w = Lazy(spark, folder)
-    return analytics.approx_distinct_buyers_per_genre(w.fact_invoice_line, w.fact_invoice, w.dim_track)
+    return analytics.approx_distinct_buyers_per_genre(w.line_usd, w.invoice_usd, w.dim_track)
 
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,30 +463,30 @@ def learned_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     from cadenza.plans import learned
 
     w = Lazy(spark, folder)
-    return learned.learned_spend_segments(learned.customer_features(w.fact_invoice, w.fact_invoice_line, w.dim_track))
+    return learned.learned_spend_segments(learned.customer_features(w.invoice_usd, w.line_usd, w.dim_track))
 
 
 def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from cadenza.plans import learned
 
     w = Lazy(spark, folder)
-    known = w.fact_invoice.join(w.dim_customer.select("customer_id"), "customer_id", "left_semi")
-    return learned.learned_track_recommendations(learned.purchase_matrix(known, w.fact_invoice_line))
+    known = w.invoice_usd.join(w.dim_customer.select("customer_id"), "customer_id", "left_semi")
+    return learned.learned_track_recommendations(learned.purchase_matrix(known, w.line_usd))
 
 
 def track_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
     from cadenza.plans import learned
 
-    return learned.track_copurchase_pairs(Lazy(spark, folder).fact_invoice_line)
+    return learned.track_copurchase_pairs(Lazy(spark, folder).line_usd)
 
 
 def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's share of yearly USD line revenue."""
     w = Lazy(spark, folder)
-    return analytics.genre_share_by_year(w.fact_line_wide, w.dim_track)
+    return analytics.genre_share_by_year(w.line_usd_wide, w.dim_track)
 
 
 def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and USD line revenue per media type and year."""
     w = Lazy(spark, folder)
-    return analytics.media_type_revenue(w.fact_line_wide, w.stg.track)
+    return analytics.media_type_revenue(w.line_usd_wide, w.stg.track)

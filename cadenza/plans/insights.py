@@ -50,10 +50,12 @@ def top_genres_by_tracks(dim_track: DataFrame, k: int = 5) -> DataFrame:
 
 
 def customer_spend(fact_invoice: DataFrame) -> DataFrame:
-    """USD and ILS spend per non-null customer id (0 when all amounts are null)."""
-    return fact_invoice.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        _zero_sum("total_usd").alias("total_usd"), _zero_sum("total_ils").alias("total_ils")
-    )
+    """USD and ILS spend per non-null customer id (0 when all amounts are null); the ILS sum only
+    when the input carries ILS amounts."""
+    sums = [_zero_sum("total_usd").alias("total_usd")]
+    if "total_ils" in fact_invoice.columns:
+        sums.append(_zero_sum("total_ils").alias("total_ils"))
+    return fact_invoice.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*sums)
 
 
 def top_customers(fact_invoice: DataFrame, dim_customer: DataFrame, k: int = 5) -> DataFrame:
