@@ -15,6 +15,7 @@ from cadenza.operators.ranking import global_rank
 from cadenza.operators.stats import exact_describe, exact_quantiles
 from cadenza.operators.windows import previous_value, top_n_per_group
 from cadenza.plans.insights import PIVOT_YEARS
+from cadenza.session import materialize
 from cadenza.sources.staging import unique_invoices, unique_lines
 
 
@@ -337,8 +338,9 @@ def heavy_hitter_tracks(invoice_line: DataFrame, share: float = 0.01) -> DataFra
     of lines costs one partial row per task.
     """
     lines = unique_lines(invoice_line).where(F.col("trackid").isNotNull())
-    counts = lines.groupBy(F.col("trackid").alias("track_id")).agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = lines.agg(F.count(F.lit(1))).scalar()
+    # Stored once: the total is the sum of the per-track counts, so the lines are read one time.
+    counts = materialize(lines.groupBy(F.col("trackid").alias("track_id")).agg(F.count(F.lit(1)).alias("approx_lines")), "track-line-counts")
+    total = counts.agg(F.sum("approx_lines")).scalar()
     return counts.where(F.col("approx_lines") >= F.lit(share) * total).orderBy(F.col("approx_lines").desc(), "track_id")
 
 
