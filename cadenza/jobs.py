@@ -6,14 +6,24 @@ job's plan reaches back to the Parquet scans and Catalyst prunes and pushes down
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import hierarchy
-from cadenza.plans import analytics, insights, quality, recommend, reports, warehouse
+from cadenza.operators.asof import rate_calendar
+from cadenza.plans import analytics, insights, learned, quality, recommend, reports, warehouse
+from cadenza.plans.ingest import store_currency_rates
+from cadenza.plans.quality import split_invoice_lines
+from cadenza.plans.staff import manager_team_sales as team_sales
+from cadenza.session import scratch_path
+from cadenza.sources.sinks import replace_table
 from cadenza.sources.staging import Staging
+from cadenza.streaming import loads
+from cadenza.streaming.core import file_stream
 
 # Build day used for tenure in the registered jobs, so their results do not depend on the run date.
 AS_OF = dt.date(2024, 1, 1)
@@ -97,34 +107,37 @@ def invoice_rate_dates(spark: SparkSession, folder: str) -> DataFrame:
 def currency_rates_load(spark: SparkSession, folder: str) -> DataFrame:
     """USD to ILS rate in force on every distinct invoice day, stored as staging table
     ``stg.currency_rates`` so that recomputation makes no new lookups."""
-    from cadenza.plans.ingest import store_currency_rates
 
     return store_currency_rates(Lazy(spark, folder).currency_rates)
 
 
 def _publish(df: DataFrame, name: str, **layout) -> DataFrame:
-    from cadenza.sources.sinks import replace_table
 
     return replace_table(df, name, **layout).select(*df.columns)
 
 
 def dim_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Currency dimension: the USD to ILS rate keyed by invoice day, stored as ``dwh.dim_currency``."""
     return _publish(Lazy(spark, folder).dim_currency, "dwh.dim_currency")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension with capitalized names and email domain, stored as ``dwh.dim_customer``."""
     return _publish(Lazy(spark, folder).dim_customer, "dwh.dim_customer")
 
 
 def dim_track(spark: SparkSession, folder: str) -> DataFrame:
+    """Track dimension flattened with album, artist and genre, stored as ``dwh.dim_track``."""
     return _publish(Lazy(spark, folder).dim_track, "dwh.dim_track")
 
 
 def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee dimension with department budget, tenure and manager flag, stored as ``dwh.dim_employee``."""
     return _publish(Lazy(spark, folder).dim_employee, "dwh.dim_employee")
 
 
 def dim_playlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Playlist membership bridge, stored as ``dwh.dim_playlist``."""
     return _publish(Lazy(spark, folder).dim_playlist, "dwh.dim_playlist")
 
 
@@ -133,8 +146,6 @@ def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:
     df = Lazy(spark, folder).fact_invoice
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.withColumn("invoice_year", F.year("invoice_date")).repartitionByRange(n, "invoice_date").sortWithinPartitions("invoice_date")
-    from cadenza.sources.sinks import replace_table
-
     return replace_table(laid_out, "dwh.fact_invoice", partition_by=["invoice_year"]).select(*warehouse.FACT_INVOICE_COLUMNS)
 
 
@@ -156,9 +167,6 @@ def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split distinct invoice lines into loadable ones (``stg.invoice_line_clean``) and rejected
     ones with their reason (``stg.invoice_line_quarantine``); return the rejected lines."""
-    from cadenza.plans.quality import split_invoice_lines
-    from cadenza.sources.sinks import replace_table
-
     s = Staging(spark, folder)
     accepted, rejected = split_invoice_lines(s.invoice_line, s.invoice, s.track)
     replace_table(accepted, "stg.invoice_line_clean")
@@ -321,7 +329,6 @@ def support_rep_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_day_rates_all_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.operators.asof import rate_calendar
 
     s = Staging(spark, folder)
     return analytics.invoice_day_rates_all_quotes(s.invoice, rate_calendar(s.fx_rate))
@@ -400,74 +407,57 @@ def employee_reporting_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = Staging(spark, folder)
-    from cadenza.plans.staff import manager_team_sales as build
-
-    return build(s.employee, s.shopper, s.invoice)
+    return team_sales(s.employee, s.shopper, s.invoice)
 
 
 # Streaming loads -------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    import os
-    import uuid
-
-    from cadenza.session import scratch_path
-
     root = scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
 def _staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A staging table read as a stream: its Parquet file, matched by a one-file glob."""
-    import os
-
-    from cadenza.streaming.core import file_stream
-
     schema = Staging(spark, folder).table(table).schema
     return file_stream(spark, os.path.join(folder, f"{table}.parque[t]"), schema)
 
 
 def fact_invoice_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.streaming.loads import load_line_fact_stream
 
     w = Lazy(spark, folder)
     table, ck = _stream_paths(spark, "fact_invoice_line")
-    return load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
+    return loads.load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.streaming.loads import daily_revenue_stream as run
 
     table, ck = _stream_paths(spark, "daily_revenue")
-    return run(_staging_stream(spark, folder, "invoice"), table, ck).orderBy("invoice_day")
+    return loads.daily_revenue_stream(_staging_stream(spark, folder, "invoice"), table, ck).orderBy("invoice_day")
 
 
 def track_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.streaming.loads import track_sales_stream as run
 
     table, ck = _stream_paths(spark, "track_sales")
-    return run(_staging_stream(spark, folder, "invoice_line"), table, ck).orderBy("track_id")
+    return loads.track_sales_stream(_staging_stream(spark, folder, "invoice_line"), table, ck).orderBy("track_id")
 
 
 def fact_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.streaming.loads import upsert_invoice_fact
 
     w = Lazy(spark, folder)
     table, ck = _stream_paths(spark, "fact_invoice")
-    return upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
+    return loads.upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
 
 
 # Learned models and basket analysis ------------------------------------------------------------
 
 def learned_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.plans import learned
 
     w = Lazy(spark, folder)
     return learned.learned_spend_segments(learned.customer_features(w.invoice_usd, w.line_usd, w.dim_track))
 
 
 def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.plans import learned
 
     w = Lazy(spark, folder)
     known = w.invoice_usd.join(w.dim_customer.select("customer_id"), "customer_id", "left_semi")
@@ -475,7 +465,6 @@ def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame
 
 
 def track_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    from cadenza.plans import learned
 
     return learned.track_copurchase_pairs(Lazy(spark, folder).line_usd)
 

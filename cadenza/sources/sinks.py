@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,17 +29,37 @@ def replace_table(
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], *bucket_by[1])
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(name)
+
+    def writer():
+        w = df.write.mode("overwrite").format("parquet")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        if bucket_by:
+            w = w.bucketBy(bucket_by[0], *bucket_by[1])
+            if sort_by:
+                w = w.sortBy(*sort_by)
+        return w
+
+    try:
+        writer().saveAsTable(name)
+    except PySparkException as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        # The catalog does not know the table but its default folder holds files from elsewhere
+        # (for example an earlier session with a non-persistent catalog). Those files are not
+        # ours to remove, so the table is stored in a fresh folder beside them.
+        fresh = f"{_default_location(spark, name)}-{uuid.uuid4().hex}"
+        writer().option("path", fresh).saveAsTable(name)
     return spark.table(name)
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    db, _, table = name.rpartition(".")
+    rows = spark.sql(f"DESCRIBE NAMESPACE {db or 'default'}").collect()
+    location = next(r[1] for r in rows if r[0].lower() == "location")
+    return f"{location.rstrip('/')}/{table}"
+
+
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:
     """Create or replace a stored view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
