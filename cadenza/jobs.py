@@ -278,12 +278,20 @@ def track_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.track_popularity(purchase_history(spark, folder)).orderBy("genre_name", "track_id")
 
 
+def _purchases(spark: SparkSession, folder: str, weight: str) -> DataFrame:
+    w = Lazy(spark, folder)
+    return recommend.purchases_by_track(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, weight)
+
+
 def recommend_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.recommend_tracks(purchase_history(spark, folder))
+    """Three unbought tracks in each of a customer's two favourite genres, weighted by the
+    invoice total repeated on every line."""
+    return recommend.recommend_from_purchases(_purchases(spark, folder, "total_usd"))
 
 
 def recommend_tracks_by_line_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.recommend_tracks(purchase_history(spark, folder), weight="total_line")
+    """The same recommender weighted by each line's own amount."""
+    return recommend.recommend_from_purchases(_purchases(spark, folder, "total_line"))
 
 
 def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:

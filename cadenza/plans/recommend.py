@@ -60,20 +60,48 @@ def track_popularity(history: DataFrame, weight: str = "total_usd") -> DataFrame
     )
 
 
+def purchases_by_track(dim_customer: DataFrame, fact_invoice: DataFrame, fact_line: DataFrame, dim_track: DataFrame,
+                       weight: str = "total_usd") -> DataFrame:
+    """Summed spend weight per (customer, genre name, track) over known customers' purchases of
+    catalogued tracks with a genre name: the purchase history's rows collapsed, computed from the
+    facts directly.
+
+    Lines are first counted (or their amounts summed) per (invoice, track), joined to their invoice
+    for the customer and the header total, and summed per (customer, track) before the catalogue
+    join, so a track bought very often costs one row per customer in that join. ``weight`` is
+    ``total_usd`` (the header total once per line) or ``total_line``.
+    """
+    per_invoice_track = fact_line.where(F.col("track_id").isNotNull()).groupBy("invoice_id", "track_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("total_line").alias("_line_total")
+    )
+    invoices = fact_invoice.select("invoice_id", "customer_id", "total_usd").join(
+        dim_customer.select("customer_id"), "customer_id", "left_semi"
+    )
+    w = F.col("total_usd") * F.col("_lines") if weight == "total_usd" else F.col("_line_total")
+    per_customer_track = per_invoice_track.join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(F.sum(w).alias("_w"))
+    tracks = dim_track.select("track_id", "track_name", "genre_name").where(F.col("genre_name").isNotNull())
+    return per_customer_track.join(tracks, "track_id").select("customer_id", "genre_name", "track_id", "track_name", "_w")
+
+
 def recommend_tracks(history: DataFrame, genres: int = 2, per_genre: int = 3, weight: str = "total_usd") -> DataFrame:
     """Up to ``per_genre`` most popular unbought tracks in each of a customer's ``genres``
     favourite genres; nothing for customers without purchases and no backfill across genres.
 
-    The history is first collapsed to one row per (customer, genre, track) with the summed weight;
-    favourites, popularity and ownership all derive from that table.
+    The history is first collapsed to one row per (customer, genre, track) with the summed weight.
     """
-    # Read three times below, so it is stored once.
-    bought = materialize(
+    bought = (
         history.where(F.col("genre_name").isNotNull())
         .groupBy("customer_id", "genre_name", "track_id", "track_name")
-        .agg(F.sum(weight).alias("_w")),
-        "purchases-by-track",
+        .agg(F.sum(weight).alias("_w"))
     )
+    return recommend_from_purchases(bought, genres, per_genre)
+
+
+def recommend_from_purchases(bought: DataFrame, genres: int = 2, per_genre: int = 3) -> DataFrame:
+    """The recommender over purchases collapsed to (customer_id, genre_name, track_id, track_name,
+    _w); favourites, popularity and ownership all derive from that table, stored once because it
+    is read three times."""
+    bought = materialize(bought, "purchases-by-track")
     fav_sums = bought.groupBy("customer_id", "genre_name").agg(
         # Rows are unique per (customer, genre, track), so a plain count is the distinct count.
         money(F.coalesce(F.sum("_w"), F.lit(0))).alias("customer_genre_spent"), F.count(F.lit(1)).alias("_owned")

@@ -89,3 +89,14 @@ def test_monthly_pivot_null_vs_zero(spark):
     wide = {r["month"]: r for r in insights.monthly_revenue_pivot(insights.monthly_revenue(inv), "total_ils").collect()}
     assert wide[1]["2016"] == D("0.00") and wide[1]["2017"] is None
     assert wide[2]["2017"] == D("7.00") and wide[2]["2016"] is None
+
+
+def test_recommender_from_facts_equals_recommender_from_history(spark, sf001):
+    from cadenza import jobs
+
+    w = jobs.Lazy(spark, sf001)
+    history = recommend.purchase_history(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track)
+    for weight in ("total_usd", "total_line"):
+        direct = recommend.recommend_from_purchases(recommend.purchases_by_track(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, weight))
+        via_history = recommend.recommend_tracks(history, weight=weight)
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_history.collect()))
