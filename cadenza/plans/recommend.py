@@ -66,19 +66,16 @@ def purchases_by_track(dim_customer: DataFrame, fact_invoice: DataFrame, fact_li
     catalogued tracks with a genre name: the purchase history's rows collapsed, computed from the
     facts directly.
 
-    Lines are first counted (or their amounts summed) per (invoice, track), joined to their invoice
-    for the customer and the header total, and summed per (customer, track) before the catalogue
-    join, so a track bought very often costs one row per customer in that join. ``weight`` is
-    ``total_usd`` (the header total once per line) or ``total_line``.
+    Each line is joined to its invoice for the customer and the header total, and the weights are
+    summed per (customer, track) before the catalogue join (partially on the map side), so a track
+    bought very often costs one row per customer in that join. ``weight`` is ``total_usd`` (the
+    header total once per line) or ``total_line``.
     """
-    per_invoice_track = fact_line.where(F.col("track_id").isNotNull()).groupBy("invoice_id", "track_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("total_line").alias("_line_total")
-    )
+    lines = fact_line.where(F.col("track_id").isNotNull()).select("invoice_id", "track_id", "total_line")
     invoices = fact_invoice.select("invoice_id", "customer_id", "total_usd").join(
         dim_customer.select("customer_id"), "customer_id", "left_semi"
     )
-    w = F.col("total_usd") * F.col("_lines") if weight == "total_usd" else F.col("_line_total")
-    per_customer_track = per_invoice_track.join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(F.sum(w).alias("_w"))
+    per_customer_track = lines.join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(F.sum(weight).alias("_w"))
     tracks = dim_track.select("track_id", "track_name", "genre_name").where(F.col("genre_name").isNotNull())
     return per_customer_track.join(tracks, "track_id").select("customer_id", "genre_name", "track_id", "track_name", "_w")
 
