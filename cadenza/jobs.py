@@ -487,3 +487,8 @@ def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and USD line revenue per media type and year."""
     w = Lazy(spark, folder)
     return analytics.media_type_revenue(w.line_usd_wide, w.stg.track)
+
+
+def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers returning after more than a year without a purchase, per year."""
+    return analytics.customer_reactivation(Staging(spark, folder).invoice)

@@ -389,3 +389,30 @@ def media_type_revenue(fact_line_wide: DataFrame, track: DataFrame) -> DataFrame
         .select("media_type_id", F.col("year").cast("int"), "lines", "units", "revenue_usd")
         .orderBy("media_type_id", "year")
     )
+
+
+def customer_reactivation(invoice: DataFrame, gap_days: int = 365) -> DataFrame:
+    """Customers coming back after more than ``gap_days`` without a purchase, per calendar year.
+
+    A reactivation is a purchase day whose distance from the customer's previous purchase day is
+    over ``gap_days``. Per year of the returning purchase: reactivated_customers (distinct
+    customers), reactivations (returning days) and mean_gap_days. Gaps are taken between distinct
+    purchase days, so each customer's window spans at most the calendar.
+    """
+    days = (
+        unique_invoices(invoice).where(F.col("customerid").isNotNull() & F.col("invoicedate").isNotNull())
+        .select(F.col("customerid").alias("customer_id"), calendar_day("invoicedate").alias("day"))
+        .distinct()
+    )
+    gaps = days.withColumn("_gap", F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))))
+    returns = gaps.where(F.col("_gap") > gap_days)
+    return (
+        returns.groupBy(F.year("day").alias("year"))
+        .agg(
+            F.count_distinct("customer_id").alias("reactivated_customers"),
+            F.count(F.lit(1)).alias("reactivations"),
+            F.avg(F.col("_gap").cast("double")).alias("mean_gap_days"),
+        )
+        .select(F.col("year").cast("int"), "reactivated_customers", "reactivations", "mean_gap_days")
+        .orderBy("year")
+    )
