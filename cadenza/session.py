@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,16 +32,12 @@ def build_session(master: str | None = None, app_name: str = "cadenza", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. When the setting is absent and Spark runs in local mode, a
-    fresh private folder is created and registered; on a cluster the setting is required, because a
-    folder local to one machine would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir``. Where that is unset, a folder below the warehouse
+    (``spark.sql.warehouse.dir``) serves, because every executor can reach the warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="cadenza-checkpoints-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -51,7 +46,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), *parts)
+    return "/".join([checkpoint_root(spark), *parts])
+
+
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this application's intermediate tables.
+
+    It belongs to the running Spark application: created on first use, named after the
+    application, and deleted when the application ends.
+    """
+    path = scratch_path(spark, f"run-{spark.sparkContext.applicationId}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+    return path
 
 
 _SHIPPED: set[int] = set()
@@ -82,15 +92,15 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def materialize(df, name: str = "stage"):
-    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet in the run's folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but the plan runs exactly once, the stored table is
     columnar, and Spark sees its real size when planning joins on it. Use it for intermediate
-    results that are read several times.
+    results that are read several times. The table lasts as long as the application.
     """
     import uuid
 
     spark = df.sparkSession
-    path = scratch_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    path = f"{run_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
