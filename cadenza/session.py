@@ -91,7 +91,7 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", compression: str = "snappy"):
     """Write ``df`` once as Parquet in the run's folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but the plan runs exactly once, the stored table is
@@ -102,5 +102,5 @@ def materialize(df, name: str = "stage"):
 
     spark = df.sparkSession
     path = f"{run_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
