@@ -131,7 +131,7 @@ def learn(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE_RATED) -> Gr
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(slots, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("grade"), lists], names=["grade", "slots"])
 
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("grade", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.mapInArrow(run, "grade int, slots array<int>").toArrow()
     grades = found.column("grade").to_numpy()
     lists = found.column("slots").combine_chunks()
