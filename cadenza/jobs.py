@@ -6,8 +6,8 @@ job's plan reaches back to the Parquet scans and Catalyst prunes and pushes down
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from cadenza.plans.ingest import store_currency_rates
 from cadenza.plans.quality import split_invoice_lines
 from cadenza.plans.staff import manager_team_sales as team_sales
 from cadenza.session import scratch_path
-from cadenza.sources.sinks import replace_table
+from cadenza.sources.sinks import expose_folder, replace_table, replace_view
 from cadenza.sources.staging import Staging
 from cadenza.streaming import loads
 from cadenza.streaming.core import file_stream
@@ -185,7 +185,11 @@ def track_sales_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_sales_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_sales_rankings(Lazy(spark, folder).invoice_usd)
+    """Top and bottom countries by revenue. Stores the invoice fact and leaves the same question
+    as view ``dwh.v_country_sales_rankings`` over it."""
+    stored = fact_invoice(spark, folder)
+    replace_view(spark, "dwh.v_country_sales_rankings", warehouse.COUNTRY_RANKING_VIEW_SQL.format(db="dwh"))
+    return reports.country_sales_rankings(stored)
 
 
 def country_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,8 +424,10 @@ def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming loads -------------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    """Table and checkpoint of a stream over a source folder: the same at each call, so the next call
+    resumes, and different for each folder."""
+    root = scratch_path(spark, "streams", f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:20]}")
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -432,29 +438,32 @@ def _staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def fact_invoice_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-
+    """Append newly arrived lines to ``dwh.fact_invoice_line``, the table of all loaded batches."""
     w = Lazy(spark, folder)
-    table, ck = _stream_paths(spark, "fact_invoice_line")
-    return loads.load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
+    table, ck = _stream_paths(spark, "fact_invoice_line", folder)
+    loads.load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
+    return expose_folder(spark, "dwh.fact_invoice_line", table).select(*warehouse.FACT_LINE_COLUMNS)
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
 
-    table, ck = _stream_paths(spark, "daily_revenue")
+    table, ck = _stream_paths(spark, "daily_revenue", folder)
     return loads.daily_revenue_stream(_staging_stream(spark, folder, "invoice"), table, ck).orderBy("invoice_day")
 
 
 def track_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
 
-    table, ck = _stream_paths(spark, "track_sales")
+    table, ck = _stream_paths(spark, "track_sales", folder)
     return loads.track_sales_stream(_staging_stream(spark, folder, "invoice_line"), table, ck).orderBy("track_id")
 
 
 def fact_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
-
+    """Merge newly arrived invoices and store the merged fact as ``dwh.fact_invoice``."""
     w = Lazy(spark, folder)
-    table, ck = _stream_paths(spark, "fact_invoice")
-    return loads.upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
+    table, ck = _stream_paths(spark, "fact_invoice", folder)
+    merged = loads.upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
+    by_year = merged.withColumn("invoice_year", F.year("invoice_date"))
+    return replace_table(by_year, "dwh.fact_invoice", partition_by=["invoice_year"]).select(*warehouse.FACT_INVOICE_COLUMNS)
 
 
 # Learned models and basket analysis ------------------------------------------------------------
@@ -469,7 +478,7 @@ def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame
 
     w = Lazy(spark, folder)
     known = w.invoice_usd.join(w.dim_customer.select("customer_id"), "customer_id", "left_semi")
-    return learned.learned_track_recommendations(learned.purchase_matrix(known, w.line_usd))
+    return learned.learned_track_recommendations(learned.purchase_matrix(known, w.line_usd), w.dim_track)
 
 
 def track_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,12 @@ def reporting_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame
         "id",
         F.when(F.col("_known").isNull(), F.col("id")).otherwise(F.col("parent")).alias("ptr"),
         F.when(F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
+        F.col("_known").isNull().alias("is_top"),
     )
     state = materialize(state, "hierarchy")
-    tops = state.where(F.col("ptr") == F.col("id")).select(F.col("id").alias("top"))
+    # A row that names itself as its parent is a loop, not a top.
+    tops = state.where("is_top").select(F.col("id").alias("top"))
+    state = state.drop("is_top")
     n = state.count()
     span = 1
     while span < n:

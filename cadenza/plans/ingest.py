@@ -33,8 +33,10 @@ def store_currency_rates(rates: DataFrame, table: str = "stg.currency_rates") ->
     return replace_table(rates, table).orderBy("requested_date")
 
 
-def typed_budget_rows(lines_feed: DataFrame, columns_feed: DataFrame) -> DataFrame:
-    """Both budget feeds as typed rows, labelled by layout."""
-    return union_feeds(
+def typed_budget_rows(departments: DataFrame, lines_feed: DataFrame, columns_feed: DataFrame) -> DataFrame:
+    """Both budget feeds as typed rows, labelled by layout, with the name of their department (null
+    if it has none)."""
+    feeds = union_feeds(
         lines_feed.withColumn("feed", F.lit("lines")), columns_feed.withColumn("feed", F.lit("columns"))
     )
+    return feeds.join(departments.select("department_id", "department_name"), "department_id", "left")

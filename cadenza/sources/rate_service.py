@@ -72,11 +72,11 @@ def _parse(day, quote: str, doc: dict) -> dict:
 
 
 def fetch_rates(days: DataFrame, day_col: str, fetch: Callable, base: str = "USD", quote: str = "ILS",
-                partitions: int = 4, pause_seconds: float = 0.1) -> DataFrame:
+                partitions: int = 4, pause_seconds: float = 0.1, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Ask ``fetch(day, base, quote)`` for every distinct non-null day of ``days``.
 
     ``fetch`` must be picklable (it runs on executors). It raises ``TransportError`` for a day the
-    service cannot answer, which skips the day.
+    service cannot answer, which skips the day. Each task pauses after each call by ``sleep``.
     """
     from decimal import Decimal
 
@@ -93,7 +93,7 @@ def fetch_rates(days: DataFrame, day_col: str, fetch: Callable, base: str = "USD
                     row["exchange_rate"] = Decimal(str(row["exchange_rate"])).quantize(Decimal("0.000001"))
                     out.append(row)
                 if pause_seconds:
-                    time.sleep(pause_seconds)
+                    sleep(pause_seconds)
         yield pd.DataFrame(out, columns=[f.name for f in RATE_ROW_SCHEMA.fields])
 
     ship_library(days.sparkSession)

@@ -25,8 +25,8 @@ BUDGET_SCHEMA = T.StructType([
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType = DEPARTMENT_SCHEMA, sep: str = "-") -> DataFrame:
     """Separator-delimited text with a header row. A malformed row fails the read instead of being
-    silently cut short."""
-    return spark.read.schema(schema).csv(path, sep=sep, header=True, mode="FAILFAST")
+    silently cut short, whichever columns are used: rows are always parsed whole."""
+    return spark.read.schema(schema).option("columnPruning", False).csv(path, sep=sep, header=True, mode="FAILFAST")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = BUDGET_SCHEMA) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -45,11 +44,10 @@ def replace_table(
     except PySparkException as err:
         if "LOCATION_ALREADY_EXISTS" not in str(err):
             raise
-        # The catalog does not know the table but its default folder holds files from elsewhere
+        # The catalog does not know the table, but its default folder holds files from elsewhere
         # (for example an earlier session with a non-persistent catalog). Those files are not
-        # ours to remove, so the table is stored in a fresh folder beside them.
-        fresh = f"{_default_location(spark, name)}-{uuid.uuid4().hex}"
-        writer().option("path", fresh).saveAsTable(name)
+        # ours to remove, so the table gets one fixed folder beside them, replaced each time.
+        writer().option("path", f"{_default_location(spark, name)}-current").saveAsTable(name)
     return spark.table(name)
 
 
@@ -70,3 +68,13 @@ def drop_objects(spark: SparkSession, views: Sequence[str] = (), tables: Sequenc
         spark.sql(f"DROP VIEW IF EXISTS {v}")
     for t in tables:
         spark.sql(f"DROP TABLE IF EXISTS {t}")
+
+
+def expose_folder(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make ``name`` the table of all Parquet files in ``folder``, also those of partition folders."""
+    if "." in name:
+        ensure_namespace(spark, name.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)

@@ -56,9 +56,10 @@ def unique_invoices(invoice: DataFrame) -> DataFrame:
 
 
 def unique_lines(invoice_line: DataFrame) -> DataFrame:
-    """One row per invoicelineid. Rows sharing an invoicelineid are identical copies (see
-    ``unique_invoices`` for why the shuffle comes first)."""
-    return invoice_line.repartition("invoicelineid").dropDuplicates(["invoicelineid"])
+    """One row per invoicelineid. Rows sharing an invoicelineid are identical copies, so they also
+    share their invoiceid. Partitioning by that serves both the de-duplication and the join to the
+    invoice headers that usually follows."""
+    return invoice_line.repartition("invoiceid").dropDuplicates(["invoiceid", "invoicelineid"])
 
 
 def unique_rates(fx_rate: DataFrame) -> DataFrame:

@@ -19,17 +19,27 @@ def test_als_recommendations_beat_chance_on_held_out_purchases(spark, sf001):
     held = counted.where((F.col("_n") >= 5) & (F.col("_r") == 1)).select("customer_id", "track_id")
     train = purchases.join(held, ["customer_id", "track_id"], "left_anti")
     k = 20
-    recs = learned.learned_track_recommendations(train, k=k, max_iter=8)
+    recs = learned.learned_track_recommendations(train, w.dim_track, k=k, max_iter=8)
     hits = recs.join(held, ["customer_id", "track_id"]).count()
     users = held.count()
     tracks = purchases.select("track_id").distinct().count()
     assert hits / users > 5 * k / tracks
     owned = recs.join(train, ["customer_id", "track_id"], "left_semi").count()
     assert owned == 0
+    assert recs.join(w.dim_track, "track_id", "left_anti").count() == 0
     per_user = recs.groupBy("customer_id").count().agg(F.max("count")).first()[0]
     assert per_user <= k
 
 
+def test_recommendations_take_ids_of_any_size(spark):
+    big = 2**40
+    bought = [(big + c, big + t, 1.0) for c in range(6) for t in range(8) if (c + t) % 3]
+    tracks = spark.createDataFrame([(big + t, f"t{t}", "g") for t in range(8)], "track_id long, track_name string, genre_name string")
+    purchases = spark.createDataFrame([*bought, (big, 5, 1.0)], "customer_id long, track_id long, lines float")
+    got = {(r.customer_id, r.track_id) for r in learned.learned_track_recommendations(purchases, tracks, k=8, max_iter=2).collect()}
+    assert got == {(big + c, big + t) for c in range(6) for t in range(8) if not (c + t) % 3}
+
+
 def test_spend_segments_cover_buyers_in_spend_order(spark, sf001):
     seg = jobs.learned_spend_segments(spark, sf001)
     w = jobs.Lazy(spark, sf001)

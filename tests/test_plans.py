@@ -100,3 +100,58 @@ def test_recommender_from_facts_equals_recommender_from_history(spark, sf001):
         direct = recommend.recommend_from_purchases(recommend.purchases_by_track(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, weight))
         via_history = recommend.recommend_tracks(history, weight=weight)
         assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_history.collect()))
+
+
+def test_playlist_extremes_keep_ties(spark):
+    sizes = {1: 3, 2: 3, 3: 1, 4: 2, 5: 1}
+    members = spark.createDataFrame([(p, t) for p, n in sizes.items() for t in range(n)], "playlist_id long, track_id long")
+    got = [tuple(r) for r in reports.playlist_size_extremes(members).collect()]
+    mean = D("2.00")
+    assert got == [(1, 3, 1, 4, mean), (2, 3, 1, 4, mean), (3, 1, 4, 1, mean), (5, 1, 4, 1, mean)]
+
+
+def test_genre_growth_over_gaps_and_unknown_dates(spark):
+    tracks = spark.createDataFrame([(1, 7, "Dub"), (2, 7, "Dub")], "track_id long, genre_id long, genre_name string")
+    lines = [(1, 2018, "40"), (2, 2018, "10"), (1, 2021, "75"), (1, None, "15"), (9, 2018, "99")]
+    wide = spark.createDataFrame([(t, y and dt.datetime(y, 2, 1), D(v)) for t, y, v in lines], "track_id long, invoice_date timestamp_ntz, total_ils decimal(38,2)")
+    got = [tuple(r)[2:] for r in reports.genre_revenue_growth(wide, tracks).collect()]
+    assert got == [
+        (2018, D("50.00"), 2017, None, None),
+        (2021, D("75.00"), 2020, D("50.00"), D("50.00")),
+        (None, D("15.00"), None, D("75.00"), D("-80.00")),
+    ]
+
+
+def test_country_genre_mix_shares_and_ranks(spark):
+    ranks = spark.createDataFrame([("Peru", D("200"), "Top 5"), (None, D("9"), "Bottom 5")], "country string, total_sales_usd decimal(38,2), country_group string")
+    inv = spark.createDataFrame([(1, "Peru"), (2, "Peru"), (3, None), (4, "Chad")], "invoice_id long, billing_country string")
+    lines = spark.createDataFrame([(1, 1, D("30")), (2, 2, D("30")), (2, 3, D("80")), (2, 9, D("5")), (3, 1, D("7")), (4, 1, D("7"))], "invoice_id long, track_id long, total_line decimal(38,2)")
+    tracks = spark.createDataFrame([(1, "Dub"), (2, "Folk"), (3, None)], "track_id long, genre_name string")
+    got = [tuple(r)[2:] for r in reports.country_genre_mix(ranks, inv, lines, tracks).collect()]
+    assert got == [
+        (None, D("80.00"), D("200.00"), D("40.00"), 1),
+        ("Dub", D("30.00"), D("200.00"), D("15.00"), 2),
+        ("Folk", D("30.00"), D("200.00"), D("15.00"), 2),
+    ]
+
+
+def test_self_managed_employee_is_a_loop(spark):
+    from cadenza.operators.hierarchy import reporting_depth
+
+    staff = spark.createDataFrame([(1, None), (2, 1), (5, 5), (6, 5), (7, 99)], "id long, boss long")
+    got = {r.id: (r.top_id, r.depth) for r in reporting_depth(staff, "id", "boss").collect()}
+    assert got == {1: (1, 0), 2: (1, 1), 5: (None, None), 6: (None, None), 7: (7, 0)}
+
+
+def test_ranking_view_equals_the_job(spark, odd):
+    from cadenza import jobs
+
+    job = sorted(map(str, jobs.country_sales_rankings(spark, odd).collect()))
+    assert job == sorted(map(str, spark.table("dwh.v_country_sales_rankings").collect()))
+
+
+def test_invoice_lines_are_shuffled_once_before_the_header_join(spark, sf001):
+    from cadenza import jobs
+
+    plan = jobs.Lazy(spark, sf001).line_usd._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(invoiceid") == 2 and plan.count("Exchange hashpartitioning") == 2

@@ -102,3 +102,17 @@ def test_track_sales_ignores_resent_lines(spark, data_root):
     lines = src.dropDuplicates(["invoicelineid"]).where("trackid is not null")
     expected = lines.groupBy("trackid").agg(F.count(F.lit(1)), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"))
     assert _rows(result) == _rows(expected)
+
+
+def test_stream_jobs_resume_and_store_their_tables(spark, data_root):
+    from cadenza import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    for job, table, batch in (
+        (jobs.fact_invoice_line_stream, "dwh.fact_invoice_line", jobs.fact_invoice_line),
+        (jobs.fact_invoice_upsert, "dwh.fact_invoice", jobs.fact_invoice),
+    ):
+        first = _rows(job(spark, folder))
+        again = job(spark, folder)
+        assert _rows(again) == first == _rows(spark.table(table).select(again.columns))
+        assert first == _rows(batch(spark, folder))
