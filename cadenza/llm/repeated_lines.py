@@ -20,7 +20,7 @@ EDITS = 1
 # Shorter lines only count as repeated if they are equal: headings and single words differ by little.
 LEAST_CHARS = 24
 # Characters whose counts must nearly agree before two lines are compared.
-COUNTED = "abcdefghijklmnopqrstuvwxyz .,012"
+COUNTED = "etaoinshrdlcumpg"
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -46,7 +46,7 @@ def _keys(line: Column, edits: int, probe: bool) -> Column:
     return F.array(*out)
 
 
-def _count_bits(line: Column) -> Column:
+def count_bits(line: Column) -> Column:
     """Two bits for each counted character: its number modulo 4 in Gray code, so that one character
     more or less flips one bit."""
     bits = F.lit(0).cast("long")
@@ -90,19 +90,19 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of ids from a table (line_id, line) whose lines differ by 1 to ``edits`` edits.
+    """Pairs (a, b) of ids from a stored table (line_id, line, counts) whose lines differ by 1 to
+    ``edits`` edits; counts comes from ``count_bits``.
 
     Lines are taken to be distinct. Those shorter than LEAST_CHARS take no part.
     """
-    lines = lines.where(F.length("line") >= LEAST_CHARS)
-    counted = lines.withColumn("counts", _count_bits(F.col("line")))
+    counted = lines.where(F.length("line") >= LEAST_CHARS)
     index = counted.select(F.col("line_id").alias("a"), F.col("counts").alias("counts_a"), F.explode(_keys(F.col("line"), edits, False)).alias("key"))
     probes = counted.select(F.col("line_id").alias("b"), F.col("counts").alias("counts_b"), F.explode(F.array_distinct(_keys(F.col("line"), edits, True))).alias("key"))
     close = F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits
     met = index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b")) & close)
     pairs = materialize(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    found = materialize(lines.select("line_id", "line").join(wanted, "line_id").select("line_id", F.split("line", "").alias("chars")), "compared-lines")
+    found = materialize(counted.select("line_id", "line").join(wanted, "line_id").select("line_id", F.split("line", "").alias("chars")), "compared-lines")
     both = pairs.join(found.toDF("a", "chars_a"), "a").join(found.toDF("b", "chars_b"), "b")
     return both.where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
@@ -117,8 +117,8 @@ def find_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     occurrences = _occurrences(docs)
     first = F.min(F.struct("id", "text_key", "position")).alias("first")
     lines = occurrences.groupBy("k1", "k2").agg(first, F.count(F.lit(1)).alias("times"), F.any_value("line").alias("line"))
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "lines", "zstd")
-    alike = materialize(similar_lines(lines.select("line_id", "line"), edits), "similar-lines")
+    lines = materialize(lines.withColumns({"line_id": F.monotonically_increasing_id(), "counts": count_bits(F.col("line"))}), "lines", "zstd")
+    alike = materialize(similar_lines(lines.select("line_id", "line", "counts"), edits), "similar-lines")
     firsts = lines.select("line_id", "first")
     ordered = alike.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
     later = ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct().withColumn("near", F.lit(True))
