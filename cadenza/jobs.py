@@ -501,3 +501,9 @@ def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
     """Customers returning after more than a year without a purchase, per year."""
     return analytics.customer_reactivation(Staging(spark, folder).invoice)
+
+
+def rep_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each support employee's buyers who buy again the next year."""
+    s = Staging(spark, folder)
+    return analytics.rep_customer_retention(s.employee, s.shopper, s.invoice)

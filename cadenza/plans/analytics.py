@@ -416,3 +416,22 @@ def customer_reactivation(invoice: DataFrame, gap_days: int = 365) -> DataFrame:
         .select(F.col("year").cast("int"), "reactivated_customers", "reactivations", "mean_gap_days")
         .orderBy("year")
     )
+
+
+def rep_customer_retention(employee: DataFrame, shopper: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Per support employee and calendar year: buyers, how many of them buy again in the next year,
+    and that share. The latest year of all invoices is left out, as its next year isn't known.
+
+    Purchases are reduced to one row per customer and year before anything is joined.
+    """
+    years = invoice.where(F.col("invoicedate").isNotNull()).select(F.col("customerid").alias("customer_id"), F.year("invoicedate").alias("sales_year")).distinct()
+    latest = years.agg(F.max("sales_year")).scalar()
+    active = years.where(F.col("customer_id").isNotNull())
+    after = F.lead("sales_year").over(Window.partitionBy("customer_id").orderBy("sales_year"))
+    returned = active.withColumn("_again", (after == F.col("sales_year") + 1).cast("int")).where(F.col("sales_year") < latest)
+    reps = shopper.select(F.col("customerid").alias("customer_id"), F.col("supportrepid").alias("employee_id"))
+    served = reps.join(employee.select(F.col("employeeid").alias("employee_id")), "employee_id", "left_semi")
+    counts = returned.join(served, "customer_id").groupBy("employee_id", "sales_year").agg(
+        F.count(F.lit(1)).alias("buyers"), F.coalesce(F.sum("_again"), F.lit(0)).cast("long").alias("retained_buyers")
+    )
+    return counts.select("employee_id", F.col("sales_year").cast("int"), "buyers", "retained_buyers", (F.col("retained_buyers") / F.col("buyers")).alias("retention_rate"))

@@ -155,3 +155,14 @@ def test_invoice_lines_are_shuffled_once_before_the_header_join(spark, sf001):
 
     plan = jobs.Lazy(spark, sf001).line_usd._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(invoiceid") == 2 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_retention_counts_only_the_next_year(spark):
+    from cadenza.plans import analytics
+
+    staff = spark.createDataFrame([(1,), (2,)], "employeeid long")
+    shoppers = spark.createDataFrame([(10, 1), (11, 1), (12, 1), (13, None), (14, 9)], "customerid long, supportrepid long")
+    years = [(10, 2019), (10, 2019), (10, 2020), (11, 2019), (11, 2021), (12, 2021), (13, 2019), (14, 2019), (None, 2022), (10, None)]
+    invoices = spark.createDataFrame([(i, c, y and dt.datetime(y, 5, 1)) for i, (c, y) in enumerate(years)], "invoiceid long, customerid long, invoicedate timestamp_ntz")
+    got = sorted(map(tuple, analytics.rep_customer_retention(staff, shoppers, invoices).collect()))
+    assert got == [(1, 2019, 2, 1, 0.5), (1, 2020, 1, 0, 0.0), (1, 2021, 2, 0, 0.0)]
