@@ -102,13 +102,15 @@ def nearest(queries: DataFrame, candidates: DataFrame, count: int = 5) -> DataFr
                 low = np.where(own, -np.inf, near - CONFIDENCE * error)
                 k = min(count, len(c_ids)) - 1
                 bar = -np.partition(-low, k, axis=1)[:, k]
-                i, j = np.nonzero(~own & (near + CONFIDENCE * error >= bar[:, None]))
-                score = exact_cosine(q[i], c[j])
-                order = np.lexsort((c_ids[j], -score, i))
-                i, j, score = i[order], j[order], score[order]
-                place = np.arange(len(i)) - np.searchsorted(i, i)
-                best = place < count
-                yield pa.RecordBatch.from_pydict({"query_id": q_ids[i[best]], "vec_id": c_ids[j[best]], "score": score[best]})
+                possible = ~own & (near + CONFIDENCE * error >= bar[:, None])
+                out = []
+                for i in range(len(q_ids)):  # one query's candidates at a time bound the memory
+                    j = np.flatnonzero(possible[i])
+                    score = exact_cosine(q[i : i + 1], c[j])
+                    best = np.lexsort((c_ids[j], -score))[:count]
+                    out.append((np.full(len(best), q_ids[i]), c_ids[j[best]], score[best]))
+                columns = [np.concatenate(x) for x in zip(*out, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query_id", "vec_id", "score"])
 
     found = met.mapInArrow(run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
