@@ -25,9 +25,11 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 share a band but for a chance of 3 in a million, and 10 on average.
 BANDS, BAND_ROWS = 32, 5
 
-# How many texts of a bucket its other texts are compared with, one after another. Alike texts
-# share several buckets, and each has its own order.
-REPRESENTATIVES = 3
+# A second index for texts that share a bucket without being alike, such as those that quote the same
+# passage. Texts of similarity 0.8 agree in 38 of 64 registers and more but for a chance of 1 in 10,000,
+# so they share one of their 27 rarest entries.
+SECOND_REGISTERS, LEAST_EQUAL = 64, 38
+
 MEMBERS_PER_TASK = 500
 
 
@@ -130,6 +132,54 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return both.mapInArrow(run, "node long, head long")
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """node and text of the given nodes."""
+    wanted = nodes.join(texts.drop("bands"), "node")
+    source = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string")).select("first_id", *_text_keys(), "text")
+    same = [source.h1 == wanted.h1, source.h2 == wanted.h2, source.first_id.eqNullSafe(wanted.first_id)]
+    return source.join(wanted, same).select("node", "text")
+
+
+def _compare_with_heads(buckets: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compare each text of a bucket (bucket, node, meets) with the bucket's head.
+
+    The head is the text that meets most others: the likely origin of copies, or the text with the
+    least of its own beside a common passage. Returns the pairs (node, head) that are alike, and
+    the rows of texts that are unlike their head.
+    """
+    heads = buckets.groupBy("bucket").agg(F.max(F.struct("meets", "node")).alias("head"))
+    met = buckets.join(heads.select("bucket", F.col("head.node").alias("head")), "bucket").where("node <> head")
+    pairs = materialize(met.select("node", "head").distinct(), "pairs")
+    found = materialize(_texts_of(pairs.select("node").union(pairs.select("head")).distinct(), texts, docs), "compared-texts")
+    alike = materialize(_verified(pairs, found, similarity).distinct(), "alike")
+    return alike, materialize(met.join(alike, ["node", "head"], "left_anti").select("bucket", "node", "meets"), "buckets")
+
+
+def _rare_buckets(found: DataFrame) -> DataFrame:
+    """Buckets (bucket, node, meets) of texts (node, text) that share one of their rarest registers.
+
+    Registers are ordered by how many texts agree in them. Two texts that agree in LEAST_EQUAL of
+    them share one among the first of both, and it is the rarest they share. A passage that many
+    texts quote thus brings only those together that have little else.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.arange(SECOND_REGISTERS, dtype=np.uint64)
+        for batch in batches:
+            for a, b in pieces(batch.column("text")):
+                part = batch.slice(a, b - a)
+                keys = mix(signatures(*weighted_shingles(part.column("text")), SECOND_REGISTERS) + place).view(np.int64)
+                ends = pa.array(np.arange(len(part) + 1, dtype=np.int32) * SECOND_REGISTERS)
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], names=["node", "keys"])
+
+    keyed = materialize(found.mapInArrow(run, "node long, keys array<long>"), "registers").select("node", F.explode("keys").alias("bucket"))
+    sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = keyed.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("shared"), F.sum("size").alias("meets"))
+    # Registers in which a text agrees with no other come first in its order.
+    first = F.greatest(F.lit(0), F.size("shared") - LEAST_EQUAL + 1)
+    return shared.select(F.explode(F.slice("shared", F.lit(1), first)["bucket"]).alias("bucket"), "node", "meets")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document: doc_id, h1, h2 (a key of its text) and class_id, the smallest
     doc_id among the documents it is linked with, directly or over others.
@@ -137,41 +187,34 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Equal texts are one text from the start. A null text is alone in its class, and so is a text
     without words but for equal ones. Null ids count as larger than all others. Rows that repeat
     a doc_id are documents of their own.
+
+    Texts of a bucket are compared with its head. Where some are unlike it, all texts of the bucket
+    go to a second index by rare registers. Its buckets are compared for as long as that joins classes.
     """
     ship_library(docs.sparkSession)
     sketches = materialize(_sketches(docs), "sketches")
     texts = sketches.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    # Buckets of two texts and more. The text that meets most others represents its buckets: it is
-    # the likely origin of the others, which may be less like each other.
-    banded = texts.select("node", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = banded.join(sizes, "band")
-    shared = materialize(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("band", "node", "meets"), "buckets")
-    links = None
-    for _ in range(REPRESENTATIVES):
-        heads = shared.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("head"))
-        met = shared.join(heads.select("band", F.col("head.node").alias("head")), "band").where("node <> head")
-        pairs = materialize(met.select("node", "head").distinct(), "pairs")
-        if pairs.isEmpty():
+    banded = texts.select("node", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = banded.join(sizes, "bucket")
+    shared = materialize(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("bucket", "node", "meets"), "buckets")
+    links, unlike = _compare_with_heads(shared, texts, docs, similarity)
+    mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+    buckets = materialize(_rare_buckets(_texts_of(mixed, texts, docs)), "buckets")
+    roots = materialize(components(links.toDF("a", "b")), "components")
+    while not buckets.isEmpty():
+        links, buckets = _compare_with_heads(buckets, texts, docs, similarity)
+        ends = links.join(roots.toDF("node", "of_node"), "node", "left").join(roots.toDF("head", "of_head"), "head", "left")
+        new = materialize(ends.select(F.coalesce("of_node", "node").alias("a"), F.coalesce("of_head", "head").alias("b")).where("a <> b"), "joined")
+        if new.isEmpty():
             break
-        wanted = pairs.select("node").union(pairs.select("head")).distinct().join(texts.drop("bands"), "node")
-        source = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string")).select("first_id", *_text_keys(), "text")
-        same = [source.h1 == wanted.h1, source.h2 == wanted.h2, source.first_id.eqNullSafe(wanted.first_id)]
-        found = materialize(source.join(wanted, same).select("node", "text"), "compared-texts")
-        alike = materialize(_verified(pairs, found, similarity).distinct(), "alike")
-        links = alike if links is None else links.union(alike)
-        # Texts that are unlike their bucket's representative are compared with the next one.
-        shared = materialize(met.join(alike, ["node", "head"], "left_anti").select("band", "node", "meets"), "buckets")
+        roots = materialize(components(roots.toDF("a", "b").union(new)), "components")
     keys = texts.select("h1", "h2", "node", "first_id")
-    if links is not None:
-        roots = materialize(components(links.toDF("a", "b")), "components")
-        rooted = keys.join(roots, "node")
-        least = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-        classes = keys.join(rooted.join(least, "root").select("node", "class_id"), "node", "left")
-    else:
-        classes = keys.withColumn("class_id", F.lit(None).cast("long"))
+    rooted = keys.join(roots, "node")
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = keys.join(rooted.join(least, "root").select("node", "class_id"), "node", "left")
     classes = classes.select("h1", "h2", F.coalesce("class_id", "first_id").alias("class_id"))
     none = docs.where("text is null").select(F.col("doc_id").cast("long"), *[F.lit(None).cast("long").alias(c) for c in ("h1", "h2")], F.col("doc_id").cast("long").alias("class_id"))
     return sketches.drop("bands").join(classes, ["h1", "h2"]).select("doc_id", "h1", "h2", "class_id").unionByName(none)

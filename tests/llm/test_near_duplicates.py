@@ -57,6 +57,29 @@ def test_classes_of_edited_copies_and_odd_rows(spark):
     assert sorted(str(r.doc_id) for r in left) == sorted(map(str, [*range(50), 99, 301, 303, 304, 305, None, 400]))
 
 
+def test_pairs_among_texts_that_quote_the_same_passage(spark):
+    draw = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(200))
+    texts = []
+    for i in range(200):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(60 + i % 90)]
+        texts.append(f"{passage} {' '.join(own)}")
+        if i % 10 == 0:  # a copy with a word replaced
+            own[5] = "other"
+            texts.append(f"{passage} {' '.join(own)}")
+    runs, weights, at = weighted_shingles(pa.array(texts))
+    sets = [(runs[a:b], weights[a:b]) for a, b in zip(at, at[1:])]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if expected[a] != expected[b] and probability_jaccard(*sets[a], *sets[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    assert 50 < len(set(expected)) <= 200
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(expected))
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
