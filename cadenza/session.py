@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -91,16 +93,46 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
+_WRITTEN: list[str] = []
+
+
+@contextmanager
+def noted_tables(paths: list[str]) -> Iterator[None]:
+    """Add to ``paths`` the tables that ``materialize`` writes within the block."""
+    first = len(_WRITTEN)
+    try:
+        yield
+    finally:
+        paths += _WRITTEN[first:]
+
+
+def release(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``materialize`` has written in this run; ``paths`` is empty afterwards.
+
+    Whatever was computed from them must be stored by then. Spark deletes shuffle files once the
+    JVM has collected the plans that made them, so a collection is asked for.
+    """
+    while paths:
+        path = paths.pop()
+        if path in _WRITTEN:
+            _WRITTEN.remove(path)
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    spark._jvm.System.gc()
+
+
 def materialize(df, name: str = "stage", compression: str = "snappy"):
     """Write ``df`` once as Parquet in the run's folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but the plan runs exactly once, the stored table is
     columnar, and Spark sees its real size when planning joins on it. Use it for intermediate
-    results that are read several times. The table lasts as long as the application.
+    results that are read several times. The table lasts as long as the application, or until it is
+    given to ``release``.
     """
     import uuid
 
     spark = df.sparkSession
     path = f"{run_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path, compression=compression)
+    _WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -140,3 +141,15 @@ def test_ordered_positions_match_row_number(spark):
     want_df = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "t")))
     want = {(r["g"], r["t"]): r["pos"] for r in want_df.collect()}
     assert got == want
+
+
+def test_release_deletes_only_noted_tables(spark):
+    from cadenza.session import materialize, noted_tables, release
+
+    kept, paths = materialize(spark.range(3)), []
+    with noted_tables(paths):
+        gone = materialize(spark.range(5))
+    folder = Path(gone.inputFiles()[0].removeprefix("file://")).parent
+    assert len(paths) == 1 and folder.exists()
+    release(spark, paths)
+    assert not folder.exists() and not paths and kept.count() == 3
