@@ -1,19 +1,21 @@
 """Pack token sequences of fixed capacity from documents, by harmonic classes.
 
 Class k holds pieces of more than capacity/(k+1) and at most capacity/k tokens, so a sequence of
-class k takes exactly k pieces, whichever they are. Workers can therefore fill sequences without
-knowing each other's pieces; all they need is where their pieces of a class begin in the count.
+class k takes exactly k pieces, whichever they are. Workers therefore fill sequences without knowing
+each other's pieces. Only the few pieces that are left at a worker's end are put together afterwards.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,9 @@ KINDS[ord("'")] = 0
 
 _REMEMBERED = 1_000_000
 
+# Sequences put together from several workers' pieces are numbered from here on.
+SHARED_SEQUENCES = 1 << 62
+
 
 class WordTokenizer:
     """Token ids of texts for a vocabulary whose tokens never cross white space or, in ASCII, the
@@ -132,18 +137,27 @@ def class_size(length: int, capacity: int = CAPACITY) -> int:
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize each text whole, end it with id 1 and cut it into pieces of at most ``capacity``.
+    """Tokenize each text whole, end it with id 1, cut it into pieces of at most ``capacity`` and
+    fill sequences with the pieces of each task.
+
+    Returns doc_id, start, length, doc_tokens, pack_class (pieces to a sequence), ids (the piece's
+    token ids as little-endian unsigned 32-bit integers), sequence_id and offset. The last two are
+    null for the pieces left at a task's end, less than one sequence of each class. A null text
+    counts as empty and has the end id alone. Rows that repeat a doc_id are packed each.
 
-    Returns doc_id, start, length, doc_tokens, pack_class (pieces to a sequence) and ids, the
-    piece's token ids as little-endian unsigned 32-bit integers. A null text counts as empty and
-    has the end id alone. Rows that repeat a doc_id are packed each.
+    A task holds back the pieces of unfilled sequences, at most one sequence for each class.
     """
     ship_library(docs.sparkSession)
     path = os.path.join(tokenizer_dir, TOKENIZER_FILE)
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("pack_class", pa.int32()), ("ids", pa.binary())])
+    whole = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
+    schema = pa.schema([*whole, ("pack_class", pa.int32()), ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = _tokenizer(path), {}
+        encoder, sizes, unfilled = _tokenizer(path), {}, defaultdict(list)
+        sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, last in pieces(batch.column("text")):
                 part = batch.slice(first, last - first)
@@ -155,24 +169,36 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY)
                     if n not in sizes:
                         sizes[n] = [(size, class_size(size, capacity)) for size in cut_lengths(n, capacity)]
                     for size, k in sizes[n]:
-                        out.append((doc, at, size, n, k, text[4 * at : 4 * (at + size)]))
+                        unfilled[k].append((doc, at, size, n, k, text[4 * at : 4 * (at + size)]))
                         at += size
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+                        if len(unfilled[k]) == k:
+                            offset = 0
+                            for piece in unfilled.pop(k):
+                                out.append((*piece, sequence, offset))
+                                offset += piece[2]
+                            sequence += 1
+                if out:
+                    yield table(out)
+        left = [(*piece, None, None) for rows in unfilled.values() for piece in rows]
+        if left:
+            yield table(left)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, pack_class int, ids binary"
+        cut, "doc_id long, start long, length long, doc_tokens long, pack_class int, ids binary, sequence_id long, offset long"
     )
 
 
 def assign_sequences(pieces_df: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to pieces that have length and pack_class; keeps other columns.
+    """Give a sequence_id and offset to the pieces that tasks have left over; keeps other columns.
 
-    The tasks that made the pieces count them per class. A running total over those counts tells
-    each task where its pieces begin, and each piece's number then fixes its sequence. What is
-    left of each class at the end, less than one sequence's pieces, fills a few last sequences
-    largest first; its number is bounded by the classes, whatever the input's size.
+    Filled sequences stay as they are, so their tokens aren't shuffled. The rest is counted per
+    task and class. A running total over those counts tells where each task's pieces begin, and
+    each piece's number then fixes its sequence. What is left of each class at the end, less than
+    one sequence's pieces, fills a few last sequences largest first; its number is bounded by the
+    classes, whatever the input's size.
     """
-    cut = materialize(pieces_df.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    stored = materialize(pieces_df.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces", "zstd")
+    cut = stored.where("sequence_id is null").drop("sequence_id", "offset")
     counts = cut.groupBy("pack_class", "_task").agg(F.count(F.lit(1)).alias("_n"))
     by_class = Window.partitionBy("pack_class")
     before = counts.select(
@@ -185,7 +211,7 @@ def assign_sequences(pieces_df: DataFrame, capacity: int = CAPACITY) -> DataFram
     placed = cut.join(before, ["pack_class", "_task"]).withColumn("_number", number)
     k = F.col("pack_class")
     full = F.col("_number") < F.col("_all") - F.col("_all") % k
-    sequence = F.shiftleft(k.cast("long"), 44) + F.expr("_number div pack_class")
+    sequence = F.lit(SHARED_SEQUENCES) + F.shiftleft(k.cast("long"), 44) + F.expr("_number div pack_class")
     run = Window.partitionBy("sequence_id").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
     filled = placed.where(full).withColumn("sequence_id", sequence).withColumn("offset", F.coalesce(F.sum("length").over(run), F.lit(0)))
 
@@ -199,13 +225,13 @@ def assign_sequences(pieces_df: DataFrame, capacity: int = CAPACITY) -> DataFram
                 used.append(0)
             at.append((i, used[i]))
             used[i] += size
-        return rest.assign(sequence_id=[a for a, _ in at], offset=[b for _, b in at])[["_row", "sequence_id", "offset"]]
+        return rest.assign(sequence_id=[SHARED_SEQUENCES + a for a, _ in at], offset=[b for _, b in at])[["_row", "sequence_id", "offset"]]
 
     rest = placed.where(~full)
     sizes = rest.select("_row", "length", F.lit(0).alias("_all_together"))
     last = sizes.groupBy("_all_together").applyInPandas(fill_rest, "_row long, sequence_id long, offset long")
-    columns = [*pieces_df.columns, "sequence_id", "offset"]
-    return filled.select(columns).unionByName(rest.join(last, "_row").select(columns))
+    columns = pieces_df.columns
+    return stored.where("sequence_id is not null").select(columns).unionByName(filled.select(columns)).unionByName(rest.join(last, "_row").select(columns))
 
 
 def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
