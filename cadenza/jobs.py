@@ -18,6 +18,7 @@ from cadenza.operators.asof import rate_calendar
 from cadenza.plans import analytics, insights, learned, quality, recommend, reports, warehouse
 from cadenza.plans.ingest import store_currency_rates
 from cadenza.plans.quality import split_invoice_lines
+from cadenza.plans.staff import department_budget_return as budget_return
 from cadenza.plans.staff import manager_team_sales as team_sales
 from cadenza.session import scratch_path
 from cadenza.sources.sinks import expose_folder, replace_table, replace_view
@@ -507,3 +508,14 @@ def rep_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each support employee's buyers who buy again the next year."""
     s = Staging(spark, folder)
     return analytics.rep_customer_retention(s.employee, s.shopper, s.invoice)
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How few customers and billing countries bring in most of the revenue."""
+    return analytics.revenue_concentration(Staging(spark, folder).invoice)
+
+
+def department_budget_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's budget beside the sales of the customers its employees support."""
+    w = Lazy(spark, folder)
+    return budget_return(w.department_budget, w.stg.employee, w.stg.shopper, w.stg.invoice)

@@ -435,3 +435,41 @@ def rep_customer_retention(employee: DataFrame, shopper: DataFrame, invoice: Dat
         F.count(F.lit(1)).alias("buyers"), F.coalesce(F.sum("_again"), F.lit(0)).cast("long").alias("retained_buyers")
     )
     return counts.select("employee_id", F.col("sales_year").cast("int"), "buyers", "retained_buyers", (F.col("retained_buyers") / F.col("buyers")).alias("retention_rate"))
+
+
+def revenue_concentration(invoice: DataFrame, percents: Sequence[int] = (50, 80, 90)) -> DataFrame:
+    """How few customers, and how few billing countries, bring in each percentage of all revenue.
+
+    Members are counted per distinct revenue and dealt to tasks by revenue ranges, largest first.
+    Running totals over the ranges tell each task how much the larger members bring in, so no task
+    has all of them. Amounts are whole cents, so comparisons are exact.
+    """
+    whole = "decimal(38,0)"
+    kinds = F.array(
+        F.struct(F.lit("customer").alias("group_type"), F.col("customerid").cast("string").alias("member")),
+        F.struct(F.lit("country").alias("group_type"), F.col("billingcountry").alias("member")),
+    )
+    members = unique_invoices(invoice).select("total", F.inline(kinds)).where(F.col("member").isNotNull())
+    revenues = members.groupBy("group_type", "member").agg((_zero_sum("total") * 100).cast("decimal(20,0)").alias("cents"))
+    counted = revenues.groupBy("group_type", "cents").agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.repartitionByRange(F.col("group_type"), F.col("cents").desc()).withColumn("part", F.spark_partition_id())
+    stored = materialize(ranges.withColumn("amount", (F.col("cents") * F.col("n")).cast(whole)), "revenues")
+
+    parts = stored.groupBy("group_type", "part").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    kind = Window.partitionBy("group_type")
+    larger = kind.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "group_type", "part", F.sum("amount").over(kind).alias("revenue"), F.sum("n").over(kind).alias("members"),
+        F.coalesce(F.sum("amount").over(larger), F.lit(0)).alias("amount_before"), F.coalesce(F.sum("n").over(larger), F.lit(0)).alias("n_before"),
+    )
+    inside = Window.partitionBy("group_type", "part").orderBy(F.col("cents").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored.withColumns({"above": F.coalesce(F.sum("amount").over(inside), F.lit(0)), "ahead": F.coalesce(F.sum("n").over(inside), F.lit(0))})
+    wanted = placed.join(parts, ["group_type", "part"]).withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    missing = (F.col("revenue") * F.col("percent") - (F.col("amount_before") + F.col("above")) * 100).cast(whole)
+    reached = wanted.withColumns({"missing": missing, "each": (F.col("cents") * 100).cast(whole)}).where("missing > 0 and each > 0 and missing <= each * n")
+    found = reached.select("group_type", "percent", (F.col("n_before") + F.col("ahead") + F.expr("(missing + each - 1) div each")).alias("needed"))
+    sizes = parts.select("group_type", "members").distinct().withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    needed = F.coalesce("needed", F.lit(0)).cast("long")
+    return sizes.join(found, ["group_type", "percent"], "left").select(
+        "group_type", "percent", "members", needed.alias("members_needed"), (needed / F.col("members")).alias("members_share")
+    )

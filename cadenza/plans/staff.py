@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions import money
+from cadenza.functions import money, round_div
 from cadenza.operators.hierarchy import ancestor_pairs
 from cadenza.sources.staging import unique_invoices
 
@@ -33,3 +33,22 @@ def manager_team_sales(employee: DataFrame, shopper: DataFrame, invoice: DataFra
     return ids.join(rolled, "employee_id", "left").select(
         "employee_id", F.col("team_size").cast("long"), money(F.coalesce(F.col("_s"), F.lit(0))).alias("team_sales_usd")
     ).orderBy("employee_id")
+
+
+def department_budget_return(department_budget: DataFrame, employee: DataFrame, shopper: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Each department's budget beside the USD sales of the customers its employees support.
+
+    Sales are summed per customer, then per representative, before they meet the departments.
+    Departments without employees or sales have 0; the ratio is null for a budget of 0.
+    """
+    spend = unique_invoices(invoice).groupBy("customerid").agg(F.sum("total").alias("_s"))
+    per_rep = shopper.select("customerid", "supportrepid").join(spend, "customerid").groupBy("supportrepid").agg(F.sum("_s").alias("_s"))
+    staff = employee.select("employeeid", F.col("departmentid").alias("department_id"))
+    per_department = staff.join(per_rep, staff["employeeid"] == per_rep["supportrepid"], "left").groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("employees"), F.sum("_s").alias("_s")
+    )
+    sales = money(F.coalesce(F.col("_s"), F.lit(0)))
+    return department_budget.join(per_department, "department_id", "left").select(
+        "department_id", "department_name", "budget", F.coalesce("employees", F.lit(0)).cast("long").alias("employees"),
+        sales.alias("sales_usd"), money(round_div(sales, F.col("budget"))).alias("sales_per_budget"),
+    )

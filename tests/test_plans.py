@@ -166,3 +166,27 @@ def test_retention_counts_only_the_next_year(spark):
     invoices = spark.createDataFrame([(i, c, y and dt.datetime(y, 5, 1)) for i, (c, y) in enumerate(years)], "invoiceid long, customerid long, invoicedate timestamp_ntz")
     got = sorted(map(tuple, analytics.rep_customer_retention(staff, shoppers, invoices).collect()))
     assert got == [(1, 2019, 2, 1, 0.5), (1, 2020, 1, 0, 0.0), (1, 2021, 2, 0, 0.0)]
+
+
+def test_concentration_counts_the_largest_members(spark):
+    from cadenza.plans import analytics
+
+    rows = [(1, 1, "A", D(50)), (1, 1, "A", D(50)), (2, 2, "A", D(20)), (3, 3, "B", D(20)), (4, 4, None, D(20)), (5, 5, "C", D(-10)), (6, None, "C", None)]
+    invoices = spark.createDataFrame(rows, "invoiceid long, customerid long, billingcountry string, total decimal(10,2)")
+    got = {(r.group_type, r.percent): (r.members, r.members_needed) for r in analytics.revenue_concentration(invoices).collect()}
+    assert got == {
+        ("customer", 50): (5, 1), ("customer", 80): (5, 3), ("customer", 90): (5, 3),
+        ("country", 50): (3, 1), ("country", 80): (3, 1), ("country", 90): (3, 2),
+    }
+
+
+def test_budget_return_keeps_departments_without_sales(spark):
+    from cadenza.plans.staff import department_budget_return
+
+    budgets = spark.createDataFrame([(1, "Field", 8), (2, "Desk", 0), (3, "Lab", 5)], "department_id long, department_name string, budget long")
+    staff = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], "employeeid long, departmentid long")
+    shoppers = spark.createDataFrame([(10, 1), (11, 3), (12, None), (13, 4)], "customerid long, supportrepid long")
+    rows = [(1, 10, D(1)), (1, 10, D(1)), (2, 10, None), (3, 11, D(7)), (4, 12, D(9)), (5, 13, D(9)), (6, None, D(9))]
+    invoices = spark.createDataFrame(rows, "invoiceid long, customerid long, total decimal(10,2)")
+    got = sorted(map(tuple, department_budget_return(budgets, staff, shoppers, invoices).collect()))
+    assert got == [(1, "Field", 8, 2, D(1), D("0.13")), (2, "Desk", 0, 1, D(7), None), (3, "Lab", 5, 0, D(0), D(0))]
