@@ -6,6 +6,10 @@ length, their number and their hash. Each line then looks up only those of its s
 be such a segment. Pairs that meet are verified by an automaton that keeps, for each number of edits,
 one bit for each diagonal of the band that the edits allow, and moves all diagonals at once.
 
+Lines may also differ by whole words, and by more of them the longer they are. A changed word touches
+two pairs of neighbouring words at most. If every line is indexed by its longest pairs, one more than
+the allowed changes can touch, similar lines share one of these.
+
 Everything is built from Spark's own functions, so texts never leave the JVM.
 """
 
@@ -19,6 +23,10 @@ from cadenza.session import materialize
 EDITS = 1
 # Shorter lines only count as repeated if they are equal: headings and single words differ by little.
 LEAST_CHARS = 24
+# One word in so many may be replaced, left out or put in, rounded: the first from 8 words on.
+WORDS_PER_EDIT = 16
+# Scripts written without spaces, where each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Characters whose counts must nearly agree before two lines are compared.
 COUNTED = "etaoinshrdlcumpg"
 
@@ -107,21 +115,93 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return both.where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
 
+def word_codes(line: Column) -> Column:
+    """A number for each word of a line: a hash, with the word's length in the last 6 bits."""
+    # Only characters of three bytes and more can belong to an unspaced script.
+    words = F.when(F.octet_length(line) > F.length(line) + 1, F.split(line, f" |(?={UNSPACED})")).otherwise(F.split(line, " "))
+    return F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(-64)).bitwiseOR(F.least(F.length(w), F.lit(63)).cast("long")))
+
+
+def word_edits(words: Column) -> Column:
+    """How many words may differ in a line of so many."""
+    return F.floor((words + WORDS_PER_EDIT // 2) / WORDS_PER_EDIT).cast("int")
+
+
+def _word_pairs(codes: Column, edits: Column) -> Column:
+    """The longest pairs of neighbouring words, which tend to be the rarest: one more than ``edits``
+    can touch. The last word has the line's end for a neighbour."""
+
+    def pair(a: Column, b: Column) -> Column:
+        b = F.coalesce(b, F.lit(0).cast("long"))
+        shortness = F.lit(127) - a.bitwiseAND(F.lit(63)) - b.bitwiseAND(F.lit(63))
+        return F.shiftleft(shortness.cast("long"), 56).bitwiseOR(F.xxhash64(a, b).bitwiseAND(F.lit((1 << 56) - 1)))
+
+    pairs = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), pair)
+    return F.array_distinct(F.slice(F.sort_array(pairs), F.lit(1), 2 * edits + 1))
+
+
+def _as_characters(codes: Column) -> Column:
+    """A string with one character for each word, to compare words by Spark's edit distance. Two
+    different words get the same character with a chance of 1 in 53,248."""
+    digits = F.transform(codes, lambda c: F.lpad(F.hex(F.pmod(F.shiftright(c, 6), F.lit(0xD000)) + 32), 4, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
+
+
+def reworded_lines(lines: DataFrame) -> DataFrame:
+    """line_id of every line that differs from an earlier one by no more words than ``word_edits``
+    allows the shorter of both.
+
+    ``lines`` is a stored table (line_id, first, line) of distinct lines, in the order of first. Each
+    line is compared with the most similar of those it meets, and only if that fails with all others,
+    so that many versions of one line aren't all compared with each other.
+    """
+    coded = lines.where(F.length("line") >= LEAST_CHARS).select("line_id", F.col("first.id").alias("doc"), word_codes(F.col("line")).alias("codes"))
+    coded = coded.withColumn("edits", word_edits(F.size("codes"))).where("edits > 0")
+    # Each word flips one of 64 bits, so a replaced one changes two at most.
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(c, 6).bitwiseAND(F.lit(63)).cast("int"))
+    bits = F.aggregate("codes", F.lit(0).cast("long"), lambda s, c: s.bitwiseXOR(bit(c)))
+    keyed = coded.select("line_id", "doc", "edits", bits.alias("bits"), F.explode(_word_pairs(F.col("codes"), F.col("edits"))).alias("key"))
+
+    def met(later: DataFrame) -> DataFrame:
+        a, b = keyed.toDF("a", "doc_a", "edits_a", "bits_a", "key"), later.toDF("b", "doc_b", "edits_b", "bits_b", "key")
+        apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+        both = a.join(b, (a["key"] == b["key"]) & (F.col("a") != F.col("b")) & (F.col("doc_a") <= F.col("doc_b")) & (apart <= 2 * F.least("edits_a", "edits_b")))
+        return both.select("a", "b", apart.alias("apart"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
+        codes = word_codes(F.col("line"))
+        found = materialize(lines.join(wanted, "line_id").select("line_id", "first", _as_characters(codes).alias("words")), "compared-lines")
+        both = pairs.join(found.toDF("a", "first_a", "words_a"), "a").join(found.toDF("b", "first_b", "words_b"), "b")
+        allowed = word_edits(F.least(F.length("words_a"), F.length("words_b")))
+        return both.where((F.col("first_a") < F.col("first_b")) & F.call_function("levenshtein", F.col("words_a"), F.col("words_b"), allowed).between(0, allowed)).select(F.col("b").alias("line_id"))
+
+    nearest = materialize(met(keyed).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("nearest")).select(F.col("nearest.a").alias("a"), "b"), "line-pairs")
+    sure = materialize(alike(nearest).distinct(), "reworded-lines")
+    open_ = nearest.select(F.col("b").alias("line_id")).join(sure, "line_id", "left_anti")
+    others = materialize(met(keyed.join(open_, "line_id", "left_semi")).select("a", "b").distinct(), "line-pairs")
+    return sure.union(alike(others)).distinct()
+
+
 def find_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Positions (from 0) of repeated lines in each document that has any: id, text_key, repeated.
 
     Documents stand in the order of doc_id, null last, then of a hash of the text. A line is repeated
-    if an equal line, or one within ``edits``, stands before it in this order. Blank lines never are.
+    if an equal line, one within ``edits`` characters or one that differs by few words for its length
+    stands before it in this order. Blank lines never are.
     Rows that repeat both doc_id and text are one document.
     """
     occurrences = _occurrences(docs)
     first = F.min(F.struct("id", "text_key", "position")).alias("first")
     lines = occurrences.groupBy("k1", "k2").agg(first, F.count(F.lit(1)).alias("times"), F.any_value("line").alias("line"))
     lines = materialize(lines.withColumns({"line_id": F.monotonically_increasing_id(), "counts": count_bits(F.col("line"))}), "lines", "zstd")
-    alike = materialize(similar_lines(lines.select("line_id", "line", "counts"), edits), "similar-lines")
+    # An edit changes two words at most, where it joins or parts them. Lines that may differ by so many need no other comparison.
+    few = word_edits(F.size(word_codes(F.col("line"))) - edits) < 2 * edits
+    alike = materialize(similar_lines(lines.where(few).select("line_id", "line", "counts"), edits), "similar-lines")
     firsts = lines.select("line_id", "first")
     ordered = alike.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-    later = ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct().withColumn("near", F.lit(True))
+    later = ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id"))
+    later = later.union(reworded_lines(lines.select("line_id", "first", "line"))).distinct().withColumn("near", F.lit(True))
     judged = lines.select("k1", "k2", "line_id", "first", "times").join(later, "line_id", "left").where("times > 1 or near")
     again = occurrences.drop("line").join(judged, ["k1", "k2"]).where(F.col("near") | (F.struct("id", "text_key", "position") != F.col("first")))
     return again.groupBy("id", "text_key").agg(F.collect_set("position").alias("repeated"))

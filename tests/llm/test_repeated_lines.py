@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cadenza.llm.repeated_lines import count_bits, drop_repeated_lines, similar_lines, within_edits
+from cadenza.llm.repeated_lines import count_bits, drop_repeated_lines, reworded_lines, similar_lines, within_edits
 
 
 def test_automaton_equals_edit_distance(spark):
@@ -48,3 +48,41 @@ def test_documents_keep_first_lines(spark):
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == {1: f"first\n{long}", 2: "own\n", 3: "new", 4: None, 5: "", 6: "", None: "last"}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_replaced_words_and_numbers(spark):
+    line = "The committee met on day 17 of the month to discuss the budget for the coming year and the next steps."
+    chinese = "今天的会议讨论了明年的预算以及接下来的工作安排和人员分配的问题"
+    other = line.replace("17", "28").replace("committee", "board").replace("budget", "weather")
+    rows = [(1, line), (2, line.replace("17", "28")), (3, line.replace("budget", "expenditure")), (4, other), (5, chinese), (6, chinese.replace("预算", "计划"))]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: line, 2: "", 3: "", 4: other, 5: chinese, 6: ""}
+
+
+def test_reworded_lines_equal_comparing_all(spark):
+    draw = random.Random(10)
+    words = [f"w{i:03}" for i in range(300)]
+    lines = []
+    for _ in range(30):
+        base = draw.choices(words, k=draw.randint(8, 70))
+        for _ in range(6):
+            text = list(base)
+            for _ in range(draw.randint(0, len(base) // 8)):
+                at = draw.randrange(len(text))
+                text[at : at + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+            lines.append(text)
+    lines = [list(x) for x in dict.fromkeys(map(tuple, lines)) if len(x) >= 8]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    expected = {j for j, b in enumerate(lines) if any(distance(a, b) <= (min(len(a), len(b)) + 8) // 16 for a in lines[:j])}
+    rows = [(i, (i, 0, 0), " ".join(x)) for i, x in enumerate(lines)]
+    table = spark.createDataFrame(rows, "line_id long, first struct<id: long, text_key: long, position: int>, line string")
+    assert 20 < len(expected) < len(lines) - 30
+    assert {r.line_id for r in reworded_lines(table).collect()} == expected
