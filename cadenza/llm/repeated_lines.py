@@ -155,12 +155,18 @@ def reworded_lines(lines: DataFrame) -> DataFrame:
     line is compared with the most similar of those it meets, and only if that fails with all others,
     so that many versions of one line aren't all compared with each other.
     """
-    coded = lines.where(F.length("line") >= LEAST_CHARS).select("line_id", F.col("first.id").alias("doc"), word_codes(F.col("line")).alias("codes"))
-    coded = coded.withColumn("edits", word_edits(F.size("codes"))).where("edits > 0")
     # Each word flips one of 64 bits, so a replaced one changes two at most.
     bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(c, 6).bitwiseAND(F.lit(63)).cast("int"))
-    bits = F.aggregate("codes", F.lit(0).cast("long"), lambda s, c: s.bitwiseXOR(bit(c)))
-    keyed = coded.select("line_id", "doc", "edits", bits.alias("bits"), F.explode(_word_pairs(F.col("codes"), F.col("edits"))).alias("key"))
+
+    def indexed(codes: Column) -> Column:
+        edits = word_edits(F.size(codes))
+        bits = F.aggregate(codes, F.lit(0).cast("long"), lambda s, c: s.bitwiseXOR(bit(c)))
+        return F.struct(edits.alias("edits"), bits.alias("bits"), _word_pairs(codes, edits).alias("keys"))
+
+    # As an array of one element, a line's codes are computed once for all that is made of them.
+    entries = F.inline(F.transform(F.array(word_codes(F.col("line"))), indexed))
+    index = materialize(lines.where(F.length("line") >= LEAST_CHARS).select("line_id", F.col("first.id").alias("doc"), entries), "line-index")
+    keyed = index.where("edits > 0").select("line_id", "doc", "edits", "bits", F.explode("keys").alias("key"))
 
     def met(later: DataFrame) -> DataFrame:
         a, b = keyed.toDF("a", "doc_a", "edits_a", "bits_a", "key"), later.toDF("b", "doc_b", "edits_b", "bits_b", "key")
@@ -196,7 +202,8 @@ def find_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     lines = occurrences.groupBy("k1", "k2").agg(first, F.count(F.lit(1)).alias("times"), F.any_value("line").alias("line"))
     lines = materialize(lines.withColumns({"line_id": F.monotonically_increasing_id(), "counts": count_bits(F.col("line"))}), "lines", "zstd")
     # An edit changes two words at most, where it joins or parts them. Lines that may differ by so many need no other comparison.
-    few = word_edits(F.size(word_codes(F.col("line"))) - edits) < 2 * edits
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    few = word_edits(spaces + 1 - edits) < 2 * edits
     alike = materialize(similar_lines(lines.where(few).select("line_id", "line", "counts"), edits), "similar-lines")
     firsts = lines.select("line_id", "first")
     ordered = alike.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
