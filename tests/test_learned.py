@@ -40,6 +40,14 @@ def test_recommendations_take_ids_of_any_size(spark):
     assert got == {(big + c, big + t) for c in range(6) for t in range(8) if not (c + t) % 3}
 
 
+def test_recommendations_reach_genres_a_customer_has_not_bought(spark):
+    bought = [(c, t, 1.0) for c in range(6) for t in range(8) if (c + t) % 3]
+    tracks = spark.createDataFrame([(t, f"t{t}", f"genre {t}") for t in range(8)], "track_id long, track_name string, genre_name string")
+    purchases = spark.createDataFrame(bought, "customer_id long, track_id long, lines float")
+    got = {(r.customer_id, r.track_id) for r in learned.learned_track_recommendations(purchases, tracks, k=8, max_iter=2).collect()}
+    assert got == {(c, t) for c in range(6) for t in range(8) if not (c + t) % 3}
+
+
 def test_spend_segments_cover_buyers_in_spend_order(spark, sf001):
     seg = jobs.learned_spend_segments(spark, sf001)
     w = jobs.Lazy(spark, sf001)
