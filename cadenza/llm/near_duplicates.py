@@ -31,6 +31,8 @@ BANDS, BAND_ROWS = 32, 5
 SECOND_REGISTERS, LEAST_EQUAL = 64, 38
 
 MEMBERS_PER_TASK = 500
+# Texts of a bucket are compared in blocks of about so many by as many.
+BLOCK = 256
 
 
 def weighted_shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,8 +157,9 @@ def _compare_with_heads(buckets: DataFrame, texts: DataFrame, docs: DataFrame, s
     return alike, materialize(met.join(alike, ["node", "head"], "left_anti").select("bucket", "node", "meets"), "buckets")
 
 
-def _rare_buckets(found: DataFrame) -> DataFrame:
-    """Buckets (bucket, node, meets) of texts (node, text) that share one of their rarest registers.
+def _rare_buckets(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Buckets (bucket, node, meets) of texts (node, text) that share one of their rarest registers,
+    and all registers (node, marks) of each text, cut to 16 bits.
 
     Registers are ordered by how many texts agree in them. Two texts that agree in LEAST_EQUAL of
     them share one among the first of both, and it is the rarest they share. A passage that many
@@ -170,14 +173,43 @@ def _rare_buckets(found: DataFrame) -> DataFrame:
                 part = batch.slice(a, b - a)
                 keys = mix(signatures(*weighted_shingles(part.column("text")), SECOND_REGISTERS) + place).view(np.int64)
                 ends = pa.array(np.arange(len(part) + 1, dtype=np.int32) * SECOND_REGISTERS)
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], names=["node", "keys"])
+                marks = pa.array([row.tobytes() for row in keys.astype(np.uint16)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel())), marks], names=["node", "keys", "marks"])
 
-    keyed = materialize(found.mapInArrow(run, "node long, keys array<long>"), "registers").select("node", F.explode("keys").alias("bucket"))
+    registers = materialize(found.mapInArrow(run, "node long, keys array<long>, marks binary"), "registers")
+    keyed = registers.select("node", F.explode("keys").alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = keyed.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("shared"), F.sum("size").alias("meets"))
     # Registers in which a text agrees with no other come first in its order.
     first = F.greatest(F.lit(0), F.size("shared") - LEAST_EQUAL + 1)
-    return shared.select(F.explode(F.slice("shared", F.lit(1), first)["bucket"]).alias("bucket"), "node", "meets")
+    return shared.select(F.explode(F.slice("shared", F.lit(1), first)["bucket"]).alias("bucket"), "node", "meets"), registers.select("node", "marks")
+
+
+def _close_pairs(buckets: DataFrame, registers: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (node, head) of a bucket's texts that agree in LEAST_EQUAL registers and are not
+    linked yet. A large bucket is dealt to parts, and each part meets each other in a task of its own."""
+    members = buckets.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.min("root").alias("least"), F.max("root").alias("most"))
+    dealt = members.join(sizes.where("least < most").select("bucket", "parts"), "bucket").join(registers, "node")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = ["bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    blocks = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "root", "part", "marks")).alias("members")).where(F.size("members") > 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                texts = batch.column("members").slice(i, 1).flatten()
+                node, root, part = (texts.field(c).to_numpy(zero_copy_only=False) for c in ("node", "root", "part"))
+                marks = np.frombuffer(b"".join(texts.field("marks").to_pylist()), np.uint16).reshape(len(node), SECOND_REGISTERS)
+                within = part.min() == part.max()
+                for j in range(len(node) - 1):
+                    rest = slice(j + 1, None)
+                    close = ((marks[rest] == marks[j]).sum(1) >= LEAST_EQUAL) & (root[rest] != root[j]) & (within | (part[rest] != part[j]))
+                    if close.any():
+                        others = node[rest][close]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(others, node[j])), pa.array(np.minimum(others, node[j]))], names=["node", "head"])
+
+    return blocks.select("members").mapInArrow(run, "node long, head long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -189,7 +221,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     a doc_id are documents of their own.
 
     Texts of a bucket are compared with its head. Where some are unlike it, all texts of the bucket
-    go to a second index by rare registers. Its buckets are compared for as long as that joins classes.
+    go to a second index by rare registers. There, all texts that aren't linked by then are compared
+    with each other if their registers allow the similarity.
     """
     ship_library(docs.sparkSession)
     sketches = materialize(_sketches(docs), "sketches")
@@ -202,15 +235,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = materialize(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("bucket", "node", "meets"), "buckets")
     links, unlike = _compare_with_heads(shared, texts, docs, similarity)
     mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
-    buckets = materialize(_rare_buckets(_texts_of(mixed, texts, docs)), "buckets")
+    buckets, registers = _rare_buckets(_texts_of(mixed, texts, docs))
+    buckets = materialize(buckets, "buckets")
+    # Most copies are like the head of a bucket, which leaves few pairs between classes.
+    links = links.union(_compare_with_heads(buckets, texts, docs, similarity)[0])
+    roots = materialize(components(links.toDF("a", "b")), "components")
+    pairs = materialize(_close_pairs(buckets, registers, roots), "pairs")
+    found = materialize(_texts_of(pairs.select("node").union(pairs.select("head")).distinct(), texts, docs), "compared-texts")
+    links = links.union(materialize(_verified(pairs, found, similarity), "alike"))
     roots = materialize(components(links.toDF("a", "b")), "components")
-    while not buckets.isEmpty():
-        links, buckets = _compare_with_heads(buckets, texts, docs, similarity)
-        ends = links.join(roots.toDF("node", "of_node"), "node", "left").join(roots.toDF("head", "of_head"), "head", "left")
-        new = materialize(ends.select(F.coalesce("of_node", "node").alias("a"), F.coalesce("of_head", "head").alias("b")).where("a <> b"), "joined")
-        if new.isEmpty():
-            break
-        roots = materialize(components(roots.toDF("a", "b").union(new)), "components")
     keys = texts.select("h1", "h2", "node", "first_id")
     rooted = keys.join(roots, "node")
     least = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))

@@ -57,6 +57,32 @@ def test_classes_of_edited_copies_and_odd_rows(spark):
     assert sorted(str(r.doc_id) for r in left) == sorted(map(str, [*range(50), 99, 301, 303, 304, 305, None, 400]))
 
 
+def expected_classes(texts: list[str]) -> list[int]:
+    """The class of each text by comparing all pairs."""
+    runs, weights, at = weighted_shingles(pa.array(texts))
+    sets = [(runs[a:b], weights[a:b]) for a, b in zip(at, at[1:])]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if expected[a] != expected[b] and probability_jaccard(*sets[a], *sets[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    return expected
+
+
+def test_pairs_among_texts_made_of_common_passages(spark):
+    draw = random.Random(3)
+    passages = [" ".join(f"p{i}x{j}" for j in range(40)) for i in range(12)]
+    texts = []
+    for i in range(260):
+        chosen = draw.sample(passages, 5)
+        texts.append(" ".join(chosen) + f" end{i}")
+        if i % 2:  # a copy with some words of its own
+            texts.append(" ".join(chosen) + "".join(f" own{i}x{j}" for j in range(draw.randint(5, 40))))
+    got = near_duplicate_classes(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(expected_classes(texts)))
+
+
 def test_pairs_among_texts_that_quote_the_same_passage(spark):
     draw = random.Random(8)
     passage = " ".join(f"p{i}" for i in range(200))
