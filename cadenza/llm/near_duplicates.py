@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.graphs import components
 from cadenza.llm.words import find_words, mix, pieces, shingles
+from cadenza.operators.components import components
 from cadenza.session import materialize, ship_library
 
 WIDTH = 5

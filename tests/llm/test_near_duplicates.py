@@ -1,11 +1,10 @@
-"""Near duplicates against all-pairs similarity; components against a plain search."""
+"""Near duplicates against all-pairs similarity."""
 
 import random
 
 import numpy as np
 import pyarrow as pa
 
-from cadenza.llm.graphs import components
 from cadenza.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, probability_jaccard, signatures, weighted_shingles
 
 SCHEMA = "doc_id long, text string, band string"
@@ -27,13 +26,6 @@ def test_exact_and_estimated_similarity():
         assert abs((first == second).mean() - exact) < 0.05
 
 
-def test_components(spark):
-    links = [(1, 2), (2, 3), (3, 9), (9, 8), (20, 21), (21, 22), (5, 5)] + [(100 + i, 101 + i) for i in range(40)]
-    got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert {got[i] for i in (1, 2, 3, 9, 8)} == {1} and {got[i] for i in (20, 21, 22)} == {20}
-    assert {got[100 + i] for i in range(41)} == {100} and 5 not in got
-
-
 def test_classes_of_edited_copies_and_odd_rows(spark):
     draw = random.Random(1)
     words = [f"w{i}" for i in range(3000)]
