@@ -92,6 +92,14 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes from one start to the next. Bytes of 0 at a run's end don't count."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sums = np.add.reduceat(data * _power(_BASE, len(data))[: len(data)], starts)
+    return mix(sums * _power(_INVERSE, len(data))[starts])
+
+
 def find_words(column: pa.Array, table: np.ndarray = WHITE_SPACE, kinds: np.ndarray | None = None) -> Words:
     """Words of each text: runs of bytes that ``table`` doesn't map to 0, hashed as it maps them.
 
@@ -108,11 +116,7 @@ def find_words(column: pa.Array, table: np.ndarray = WHITE_SPACE, kinds: np.ndar
     heads = limits[:-1][np.diff(limits) > 0]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
-    if len(starts):
-        sums = np.add.reduceat(folded * _power(_BASE, len(data))[: len(data)], starts)
-        hashes = mix(sums * _power(_INVERSE, len(data))[starts])
-    else:
-        hashes = np.empty(0, np.uint64)
+    hashes = hash_runs(folded, starts)
     return Words(data, hashes, starts, np.searchsorted(starts, limits), limits, folded)
 
 
