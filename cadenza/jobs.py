@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import hierarchy
 from cadenza.operators.asof import rate_calendar
-from cadenza.plans import analytics, insights, learned, quality, recommend, reports, warehouse
+from cadenza.plans import analytics, customers, dashboards, insights, learned, quality, recommend, reports, warehouse
 from cadenza.plans.ingest import store_currency_rates
 from cadenza.plans.quality import split_invoice_lines
 from cadenza.plans.staff import department_budget_return as budget_return
 from cadenza.plans.staff import manager_team_sales as team_sales
 from cadenza.session import scratch_path
-from cadenza.sources.sinks import expose_folder, replace_table, replace_view
+from cadenza.sources.sinks import expose_folder, replace_table
 from cadenza.sources.staging import Staging
 from cadenza.streaming import loads
 from cadenza.streaming.core import file_stream
@@ -78,6 +78,12 @@ class Lazy:
     def fact_line_wide(self) -> DataFrame:
         return warehouse.fact_invoice_line_wide(self.stg.invoice_line, self.stg.invoice, self.calendar)
 
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """Fact lines with their invoice's date, customer and billing country."""
+        header = ("invoice_date", "customer_id", "billing_country")
+        return warehouse.fact_invoice_line_wide(self.stg.invoice_line, self.stg.invoice, self.calendar, header)
+
     @cached_property
     def fact_invoice_line(self) -> DataFrame:
         return self.fact_line_wide.select(*warehouse.FACT_LINE_COLUMNS)
@@ -186,11 +192,9 @@ def track_sales_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_sales_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Top and bottom countries by revenue. Stores the invoice fact and leaves the same question
-    as view ``dwh.v_country_sales_rankings`` over it."""
-    stored = fact_invoice(spark, folder)
-    replace_view(spark, "dwh.v_country_sales_rankings", warehouse.COUNTRY_RANKING_VIEW_SQL.format(db="dwh"))
-    return reports.country_sales_rankings(stored)
+    """Top and bottom countries by revenue, stored and offered as view ``dwh.v_country_sales_rankings``."""
+    ranked = reports.country_sales_rankings(Lazy(spark, folder).invoice_usd)
+    return warehouse.publish_country_rankings(ranked, "dwh").orderBy(F.col("country_group").desc(), F.col("total_sales_usd").desc_nulls_first(), "country")
 
 
 def country_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,6 +427,26 @@ def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
     return team_sales(s.employee, s.shopper, s.invoice)
 
 
+# Dashboards, searches and customers -------------------------------------------------------------
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Line revenue and buyers by year, billing country and genre, with all subtotals."""
+    w = Lazy(spark, folder)
+    return dashboards.revenue_cube(w.sales_lines, w.dim_track)
+
+
+def sales_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines stored as ``dwh.sales_lookup``, in which searches by customer, by day and by track
+    each open only part of the files."""
+    files = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return replace_table(dashboards.lookup_layout(Lazy(spark, folder).sales_lines, files), "dwh.sales_lookup")
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """One person id for all customer records of the same person."""
+    return customers.customer_identity_resolution(Staging(spark, folder).shopper)
+
+
 # Streaming loads -------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:

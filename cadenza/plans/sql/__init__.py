@@ -2,7 +2,8 @@
 
 Each ``<job>.sql`` holds the job's final query; ``_staging_views.sql`` defines the warehouse
 tables from the staging tables as common table expressions shared by all of them. The staging
-tables are expected as views named after the tables.
+tables are expected as views named after the tables. Queries about tracks also read ``dim_track``,
+the stored track dimension.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def needs_dim_track(name: str) -> bool:
+    """Whether the query reads the track dimension besides the staging tables."""
+    return "dim_track " in (_HERE / f"{name}.sql").read_text().replace("\n", " ").replace(")", " ")
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
     views = (_HERE / "_staging_views.sql").read_text()

@@ -1,6 +1,6 @@
 per_track AS (
   SELECT t.track_id, t.track_name, t.duration_seconds, COALESCE(SUM(f.total_line), 0) AS s
-  FROM dt t LEFT JOIN fl f ON t.track_id = f.track_id GROUP BY t.track_id, t.track_name, t.duration_seconds
+  FROM dim_track t LEFT JOIN fl f ON t.track_id = f.track_id GROUP BY t.track_id, t.track_name, t.duration_seconds
 ),
 g AS (
   SELECT track_name, duration_seconds, CAST(SUM(s) AS DOUBLE) AS sales

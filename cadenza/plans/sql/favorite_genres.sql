@@ -3,7 +3,7 @@ ph AS (
          t.track_name, t.artist_name, t.genre_name
   FROM dc LEFT JOIN fi i ON dc.customer_id = i.customer_id
   LEFT JOIN fl f ON i.invoice_id = f.invoice_id
-  LEFT JOIN dt t ON f.track_id = t.track_id
+  LEFT JOIN dim_track t ON f.track_id = t.track_id
 )
 SELECT customer_id, genre_name, s AS total_spent FROM (
   SELECT customer_id, genre_name, CAST(COALESCE(SUM(total_usd), 0) AS DECIMAL(38,2)) AS s,

@@ -51,6 +51,20 @@ def replace_table(
     return spark.table(name)
 
 
+def replace_partitions(df: DataFrame, name: str) -> None:
+    """Replace those partitions of table ``name`` that ``df`` has rows for; all others stay untouched.
+
+    ``df`` must not read the table itself."""
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _default_location(spark: SparkSession, name: str) -> str:
     db, _, table = name.rpartition(".")
     rows = spark.sql(f"DESCRIBE NAMESPACE {db or 'default'}").collect()

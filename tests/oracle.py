@@ -13,8 +13,11 @@ import duckdb
 from cadenza.sources.staging import STAGING_TABLES
 
 
-def duck(folder: str, sql: str):
+def duck(folder: str, sql: str, **tables):
+    """Rows of ``sql`` over the staging tables of a folder and further tables by name."""
     con = duckdb.connect()
+    for name, table in tables.items():
+        con.register(name, table)
     con.execute("SET TimeZone='UTC'")
     for t in STAGING_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
@@ -48,8 +51,8 @@ def rows_of(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def assert_matches(df, folder: str, sql: str):
-    cols, expected = duck(folder, sql)
+def assert_matches(df, folder: str, sql: str, **tables):
+    cols, expected = duck(folder, sql, **tables)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = Counter(rows_of(df))
     want = Counter(tuple(norm(x) for x in r) for r in expected)

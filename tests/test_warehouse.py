@@ -1,8 +1,9 @@
 """The warehouse rebuild is repeatable, and table writes never remove folders they did not make."""
 
 import os
+from decimal import Decimal as D
 
-from cadenza.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
+from cadenza.plans.warehouse import WAREHOUSE_TABLES, build_warehouse, dim_track
 from cadenza.sources.sinks import replace_table
 from cadenza.sources.staging import Staging
 
@@ -34,3 +35,19 @@ def test_stale_folder_is_kept_and_table_written(spark):
     out = replace_table(spark.range(5), "stale_test.t1")
     assert out.count() == 5
     assert os.path.exists(marker)
+
+
+def test_track_dimension_needs_album_artist_and_genre(spark):
+    schema = "trackid long, name string, albumid long, mediatypeid long, genreid long, composer string, milliseconds int, bytes int, unitprice decimal(18,2)"
+    track = spark.createDataFrame([
+        (1, "One", 10, 1, 7, "C", 3_725_999, 5, D("0.99")), (2, None, 10, 2, 8, None, None, None, None), (3, "No album", 99, 1, 7, "", 1, 1, D(1)),
+        (4, "No artist", 11, 1, 7, "", 1, 1, D(1)), (5, "No genre", 10, 1, 9, "", 1, 1, D(1)), (6, "Null genre", 10, 1, None, "", 1, 1, D(1)),
+    ], schema)
+    album = spark.createDataFrame([(10, "Album", 20), (11, "Lost", 29)], "albumid long, title string, artistid long")
+    artist = spark.createDataFrame([(20, "Artist")], "artistid long, name string")
+    genre = spark.createDataFrame([(7, "Rock"), (8, None)], "genreid long, name string")
+    got = {r[0]: tuple(r[1:]) for r in dim_track(track, album, artist, genre).collect()}
+    assert got == {
+        1: ("One", 10, "Album", 20, "Artist", 1, 7, "Rock", "C", 3_725_999, 3725, "02:05", 5, D("0.99")),
+        2: (None, 10, "Album", 20, "Artist", 2, 8, None, None, None, None, None, None, None),
+    }
