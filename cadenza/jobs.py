@@ -21,7 +21,7 @@ from cadenza.plans.quality import split_invoice_lines
 from cadenza.plans.staff import department_budget_return as budget_return
 from cadenza.plans.staff import manager_team_sales as team_sales
 from cadenza.session import scratch_path
-from cadenza.sources.sinks import expose_folder, replace_table
+from cadenza.sources.sinks import append_missing, replace_table, sync_partitions
 from cadenza.sources.staging import Staging
 from cadenza.streaming import loads
 from cadenza.streaming.core import file_stream
@@ -29,6 +29,9 @@ from cadenza.streaming.core import file_stream
 # Build day used for tenure in the registered jobs, so their results do not depend on the run date.
 AS_OF = dt.date(2024, 1, 1)
 
+# Where the registered jobs split purchases into a past to learn from and a year to predict.
+LAST_YEAR = dt.date(2023, 1, 1)
+
 
 class Lazy:
     """Warehouse tables built lazily from one staging folder."""
@@ -303,6 +306,12 @@ def recommend_tracks_by_line_spend(spark: SparkSession, folder: str) -> DataFram
     return recommend.recommend_from_purchases(_purchases(spark, folder, "total_line"))
 
 
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Both recommenders, tested on the purchases from 2023 on."""
+    w = Lazy(spark, folder)
+    return recommend.recommendation_backtest(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, LAST_YEAR)
+
+
 def recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recommendation_counts(recommend_tracks(spark, folder))
 
@@ -449,10 +458,12 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming loads -------------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    """Table and checkpoint of a stream over a source folder: the same at each call, so the next call
-    resumes, and different for each folder."""
-    root = scratch_path(spark, "streams", f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:20]}")
+def _stream_paths(spark: SparkSession, name: str, folder: str, tables: tuple[str, ...]) -> tuple[str, str]:
+    """Result table and checkpoint of a stream over staging tables. They are the same at each call, so the
+    next call resumes. A file that was replaced since, which Spark would not read again, starts a new stream."""
+    stg = Staging(spark, folder)
+    key = hashlib.sha256("\n".join(stg.identity(t) for t in tables).encode()).hexdigest()[:20]
+    root = scratch_path(spark, "streams", f"{name}-{key}")
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -463,32 +474,46 @@ def _staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def fact_invoice_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Append newly arrived lines to ``dwh.fact_invoice_line``, the table of all loaded batches."""
+    """Load arriving lines, and append them to ``dwh.fact_invoice_line``, whose other rows stay. Returns the
+    stream's lines."""
     w = Lazy(spark, folder)
-    table, ck = _stream_paths(spark, "fact_invoice_line", folder)
-    loads.load_line_fact_stream(_staging_stream(spark, folder, "invoice_line"), w.stg.invoice, w.calendar, table, ck)
-    return expose_folder(spark, "dwh.fact_invoice_line", table).select(*warehouse.FACT_LINE_COLUMNS)
+    table, ck = _stream_paths(spark, "fact_invoice_line", folder, ("invoice_line", "invoice"))
+    lines, invoices = (_staging_stream(spark, folder, t) for t in ("invoice_line", "invoice"))
+    loaded = loads.load_line_fact_stream(lines, invoices, w.calendar, table, ck)
+    append_missing(loaded, "dwh.fact_invoice_line", "invoice_line_id")
+    return loaded
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
 
-    table, ck = _stream_paths(spark, "daily_revenue", folder)
+    table, ck = _stream_paths(spark, "daily_revenue", folder, ("invoice",))
     return loads.daily_revenue_stream(_staging_stream(spark, folder, "invoice"), table, ck).orderBy("invoice_day")
 
 
 def track_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
 
-    table, ck = _stream_paths(spark, "track_sales", folder)
+    table, ck = _stream_paths(spark, "track_sales", folder, ("invoice_line",))
     return loads.track_sales_stream(_staging_stream(spark, folder, "invoice_line"), table, ck).orderBy("track_id")
 
 
+def genre_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sales per genre, from invoices and lines that arrive on their own."""
+    table, ck = _stream_paths(spark, "genre_sales", folder, ("invoice_line", "invoice"))
+    lines, invoices = (_staging_stream(spark, folder, t) for t in ("invoice_line", "invoice"))
+    return loads.genre_sales_stream(lines, invoices, Lazy(spark, folder).dim_track, table, ck)
+
+
 def fact_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge newly arrived invoices and store the merged fact as ``dwh.fact_invoice``."""
+    """Merge arriving invoices into ``dwh.fact_invoice`` by id, rewriting only the years that change. Returns
+    the stream's invoices."""
     w = Lazy(spark, folder)
-    table, ck = _stream_paths(spark, "fact_invoice", folder)
-    merged = loads.upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
-    by_year = merged.withColumn("invoice_year", F.year("invoice_date"))
-    return replace_table(by_year, "dwh.fact_invoice", partition_by=["invoice_year"]).select(*warehouse.FACT_INVOICE_COLUMNS)
+    table, ck = _stream_paths(spark, "fact_invoice", folder, ("invoice",))
+    arrived = loads.upsert_invoice_fact(_staging_stream(spark, folder, "invoice"), w.calendar, table, ck)
+    merged = arrived.withColumn("invoice_year", F.year("invoice_date"))
+    if spark.catalog.tableExists("dwh.fact_invoice"):
+        merged = merged.unionByName(spark.table("dwh.fact_invoice").join(arrived, "invoice_id", "left_anti"))
+    sync_partitions(merged, "dwh.fact_invoice", "invoice_year")
+    return arrived
 
 
 # Learned models and basket analysis ------------------------------------------------------------
@@ -499,6 +524,11 @@ def learned_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     return learned.learned_spend_segments(learned.customer_features(w.invoice_usd, w.line_usd, w.dim_track))
 
 
+def customer_return_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely past customers are to buy in 2023, learned from earlier years."""
+    return learned.customer_return_scores(Staging(spark, folder).invoice, LAST_YEAR)
+
+
 def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     w = Lazy(spark, folder)

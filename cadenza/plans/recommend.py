@@ -9,6 +9,8 @@ ranks ``1 .. p + 3``, joined on (genre, rank), which is linear in the purchases
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,3 +126,40 @@ def recommend_from_purchases(bought: DataFrame, genres: int = 2, per_genre: int
 def recommendation_counts(recommendations: DataFrame) -> DataFrame:
     """Number of recommended tracks per customer."""
     return recommendations.groupBy("customer_id").agg(F.count(F.lit(1)).alias("recommendations_count")).orderBy("customer_id")
+
+
+def recommendation_backtest(dim_customer: DataFrame, fact_invoice: DataFrame, fact_line: DataFrame, dim_track: DataFrame, cutoff: dt.date) -> DataFrame:
+    """How many recommended tracks customers really bought, for both ways of weighting purchases.
+
+    Recommendations are made as if only invoices dated before ``cutoff`` existed, and compared with the
+    purchases from that day on. Customers without a later purchase are left out. The facts are read
+    once for both methods and both periods. Columns: method, customers, recommendations, hits,
+    customers_hit, precision, hit_rate; always two rows.
+    """
+    before = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
+    invoices = fact_invoice.where("invoice_date is not null").select("invoice_id", "customer_id", "total_usd", before.alias("_before"))
+    invoices = invoices.join(dim_customer.select("customer_id"), "customer_id", "left_semi")
+    lines = fact_line.where("track_id is not null").select("invoice_id", "track_id", "total_line")
+    methods = {"header_total": "total_usd", "line_spend": "total_line"}
+    bought = materialize(lines.join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(
+        F.bool_or("_before").alias("_known"), F.bool_or(~F.col("_before")).alias("_later"),
+        *(F.sum(F.when(F.col("_before"), F.col(c))).alias(method) for method, c in methods.items()),
+    ), "purchases-by-period")
+    later = bought.where("_later").select("customer_id", "track_id")
+    tracks = dim_track.select("track_id", "track_name", "genre_name").where(F.col("genre_name").isNotNull())
+    known = bought.where("_known").join(tracks, "track_id")
+    out = None
+    for method in methods:
+        found = recommend_from_purchases(known.select("customer_id", "genre_name", "track_id", "track_name", F.col(method).alias("_w")))
+        found = found.select("customer_id", "track_id").distinct().join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+        hits = found.join(later.withColumn("_hit", F.lit(1)), ["customer_id", "track_id"], "left")
+        per_customer = hits.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), F.count("_hit").alias("_hits"))
+        row = per_customer.agg(
+            F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("_n"), F.lit(0)).alias("recommendations"),
+            F.coalesce(F.sum("_hits"), F.lit(0)).alias("hits"), F.count_if(F.col("_hits") > 0).alias("customers_hit"),
+        ).select(F.lit(method).alias("method"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out.withColumns({
+        "precision": F.try_divide(F.col("hits").cast("double"), F.col("recommendations")),
+        "hit_rate": F.try_divide(F.col("customers_hit").cast("double"), F.col("customers")),
+    })

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cadenza.session import materialize
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
@@ -65,6 +68,50 @@ def replace_partitions(df: DataFrame, name: str) -> None:
         spark.conf.set(setting, before)
 
 
+def _one_of(column: str, values: Sequence) -> Column:
+    """Whether the column holds one of the values, null among them."""
+    return F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(None in values))
+
+
+def sync_partitions(df: DataFrame, name: str, column: str) -> list:
+    """Make table ``name`` equal to ``df``, rewriting only the partitions of ``column`` that differ.
+
+    Partitions are compared by their number of rows and by the sum of the rows' hashes, which doesn't
+    depend on their order. ``df`` may read the table itself. Returns the values whose partitions
+    were written or dropped; a table that doesn't exist is created whole.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        replace_table(df, name, partition_by=[column])
+        return [r[0] for r in spark.table(name).select(column).distinct().collect()]
+    columns = spark.table(name).columns
+
+    def digests(rows: DataFrame) -> dict:
+        code = F.xxhash64(*(F.struct(F.col(c), F.col(c).isNull()) for c in columns)).cast("decimal(38,0)")
+        return {r[0]: tuple(r[1:]) for r in rows.groupBy(column).agg(F.count(F.lit(1)), F.sum(code)).collect()}
+
+    new, old = digests(df), digests(spark.table(name))
+    changed = [v for v in new if new[v] != old.get(v)]
+    if changed:
+        replace_partitions(materialize(df.where(_one_of(column, changed)), "changed-partitions"), name)
+    gone = [v for v in old if v not in new]
+    for value in gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {'NULL' if value is None else f"'{value}'"})")
+    return changed + gone
+
+
+def append_missing(rows: DataFrame, name: str, key: str) -> None:
+    """Add those rows to table ``name`` whose key it lacks; a table that doesn't exist is created."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name):
+        replace_table(rows, name)
+        return
+    stored = spark.table(name)
+    new = materialize(rows.join(stored.select(key), key, "left_anti").select(*stored.columns), "new-rows")
+    if not new.isEmpty():
+        new.write.insertInto(name)
+
+
 def _default_location(spark: SparkSession, name: str) -> str:
     db, _, table = name.rpartition(".")
     rows = spark.sql(f"DESCRIBE NAMESPACE {db or 'default'}").collect()
@@ -82,13 +129,3 @@ def drop_objects(spark: SparkSession, views: Sequence[str] = (), tables: Sequenc
         spark.sql(f"DROP VIEW IF EXISTS {v}")
     for t in tables:
         spark.sql(f"DROP TABLE IF EXISTS {t}")
-
-
-def expose_folder(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Make ``name`` the table of all Parquet files in ``folder``, also those of partition folders."""
-    if "." in name:
-        ensure_namespace(spark, name.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    return spark.table(name)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING_TABLES = (
-    "genre", "artist", "album", "track", "playlist_track", "employee", "shopper",
+    "genre", "mediatype", "artist", "album", "track", "playlist", "playlist_track", "employee", "shopper",
     "invoice", "invoice_line", "fx_rate", "department", "budget_feed",
 )
 
@@ -27,6 +27,13 @@ class Staging:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 
+    def identity(self, name: str) -> str:
+        """Names the delivery that a table's file holds: path, size and time of change. A folder of files
+        grows by new files and keeps its identity."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, f"{name}.parquet"))
+        status = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        return f"{path}" if status.isDirectory() else f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in STAGING_TABLES:
             return self.table(name)

@@ -67,3 +67,65 @@ def test_quarantine_splits_every_distinct_line_once(spark, odd):
     assert a.count() + r.count() == distinct
     assert a.join(r, "invoicelineid").count() == 0
     assert {x[0] for x in rejected.select("reason").distinct().collect()} <= {"no_invoice", "no_track", "bad_quantity"}
+
+
+def test_return_scores_rank_buyers_and_ignore_the_future(spark, sf001):
+    import datetime as dt
+
+    from cadenza.plans.learned import customer_return_scores
+
+    cutoff = dt.date(2023, 1, 1)
+    invoice = spark.read.parquet(f"{sf001}/invoice.parquet")
+    scores = {r.customer_id: r.score for r in customer_return_scores(invoice, cutoff).collect()}
+    rows = invoice.dropDuplicates(["invoiceid"]).where("customerid is not null and invoicedate is not null").collect()
+    orders, came = {}, set()
+    for r in rows:
+        if r.invoicedate.date() < cutoff:
+            orders[r.customerid] = orders.get(r.customerid, 0) + 1
+        elif r.invoicedate.year == 2023:
+            came.add(r.customerid)
+    assert scores.keys() == orders.keys() and all(0 <= s <= 1 for s in scores.values())
+
+    def share(values):
+        yes, no = ([values[c] for c in values if (c in came) == side] for side in (True, False))
+        return sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
+
+    assert share(scores) >= share(orders) - 0.02
+    past = invoice.where("invoicedate < '2023-01-01'")
+    again = {r.customer_id: r.score for r in customer_return_scores(past, cutoff).collect()}
+    assert again.keys() == scores.keys() and all(abs(again[c] - scores[c]) < 1e-3 for c in scores)
+
+
+def test_return_scores_without_anything_to_learn(spark):
+    import datetime as dt
+
+    from cadenza.plans.learned import customer_return_scores
+
+    schema = "invoiceid long, customerid long, invoicedate timestamp_ntz"
+    rows = [(i, i % 2, dt.datetime(2022, 5, 1)) for i in range(3)] + [(9, None, dt.datetime(2022, 5, 1)), (10, 5, None), (11, 6, dt.datetime(2023, 5, 1))]
+    got = {r.customer_id: r.score for r in customer_return_scores(spark.createDataFrame(rows, schema), dt.date(2023, 1, 1)).collect()}
+    assert got == {0: 2 / 3, 1: 1 / 2}
+    assert customer_return_scores(spark.createDataFrame([], schema), dt.date(2023, 1, 1)).count() == 0
+
+
+def test_backtest_equals_counting_by_hand(spark, sf001):
+    import datetime as dt
+
+    from cadenza import jobs
+    from cadenza.plans import recommend
+
+    w = jobs.Lazy(spark, sf001)
+    cutoff = "invoice_date < '2023-01-01'"
+    got = {r.method: tuple(r[1:]) for r in jobs.recommendation_backtest(spark, sf001).collect()}
+    known = w.invoice_usd.where(cutoff)
+    later = w.line_usd.join(w.invoice_usd.where("invoice_date >= '2023-01-01'"), "invoice_id").select("customer_id", "track_id").distinct().collect()
+    later = {(c, t) for c, t in later if c is not None and t is not None}
+    for method, weight in (("header_total", "total_usd"), ("line_spend", "total_line")):
+        bought = recommend.purchases_by_track(w.dim_customer, known, w.line_usd, w.dim_track, weight)
+        pairs = {(r.customer_id, r.track_id) for r in recommend.recommend_from_purchases(bought).collect()}
+        pairs = {p for p in pairs if p[0] in {c for c, _ in later}}
+        people, hits = {c for c, _ in pairs}, pairs & later
+        lucky = {c for c, _ in hits}
+        assert got[method] == (len(people), len(pairs), len(hits), len(lucky), len(hits) / len(pairs), len(lucky) / len(people))
+    empty = recommend.recommendation_backtest(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, dt.date(2040, 1, 1))
+    assert sorted(map(tuple, empty.collect())) == [(m, 0, 0, 0, 0, None, None) for m in ("header_total", "line_spend")]

@@ -1,8 +1,11 @@
 """Streaming loads survive a stop: a second run on new files resumes from the checkpoint, and the
 final table equals the batch result over all input."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -112,7 +115,54 @@ def test_stream_jobs_resume_and_store_their_tables(spark, data_root):
         (jobs.fact_invoice_line_stream, "dwh.fact_invoice_line", jobs.fact_invoice_line),
         (jobs.fact_invoice_upsert, "dwh.fact_invoice", jobs.fact_invoice),
     ):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # other tests store other data under the same name
         first = _rows(job(spark, folder))
         again = job(spark, folder)
         assert _rows(again) == first == _rows(spark.table(table).select(again.columns))
         assert first == _rows(batch(spark, folder))
+
+
+LINES = "invoicelineid long, invoiceid long, trackid long, unitprice decimal(18,2), quantity int"
+HEADS = "invoiceid long, customerid long, invoicedate timestamp_ntz, total decimal(18,2)"
+
+
+def test_lines_wait_for_their_invoice_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    rates = rate_calendar(spark.createDataFrame([(dt.date(2020, 1, 1), "USD", "ILS", D("3.5"))], "rate_date date, base string, quote string, rate decimal(12,6)"))
+    tracks = spark.createDataFrame([(1, "Rock"), (2, "Jazz")], "track_id long, genre_name string")
+    line = [(1, 10, 1, D(2), 1), (2, 11, 2, D(3), 2), (3, 12, 9, D(5), None), (4, 11, None, D(1), 1)]
+    head = [(10, 7, dt.datetime(2020, 5, 1, 9), D(2)), (11, 7, None, D(7)), (12, None, dt.datetime(2020, 5, 1), None)]
+    # Lines 1 and 2 first, then their invoices with copies, at last an old line and its invoice.
+    steps = [(line[:2], []), ([], head[:2]), (line[:1] + line[3:], head[:1]), (line[2:3], []), ([], head[2:])]
+    expected = [0, 2, 3, 3, 4]
+    for i, ((lines, heads), count) in enumerate(zip(steps, expected)):
+        for name, rows, schema in (("lines", lines, LINES), ("heads", heads, HEADS)):
+            spark.createDataFrame(rows, schema).write.parquet(os.path.join(work, name, f"part{i}"))
+        streams = [file_stream(spark, os.path.join(work, name, "*"), spark.createDataFrame([], schema).schema) for name, schema in (("lines", LINES), ("heads", HEADS))]
+        fact = loads.load_line_fact_stream(*streams, rates, os.path.join(work, "fact"), os.path.join(work, "fact-progress"))
+        sales = loads.genre_sales_stream(*streams, tracks, os.path.join(work, "sales"), os.path.join(work, "sales-progress"))
+        assert fact.count() == count == (sales.agg(F.sum("lines")).first()[0] or 0)
+    day = dt.date(2020, 5, 1)
+    assert {tuple(r) for r in sales.collect()} == {(day, "Rock", 1, 1, D(2)), (day, None, 1, 0, D(0)), (None, "Jazz", 1, 2, D(6)), (None, None, 1, 1, D(1))}
+    assert {(r.invoice_line_id, r.total_ils) for r in fact.collect()} == {(1, D(7)), (2, None), (3, None), (4, None)}
+
+
+def test_streams_read_a_replaced_file_anew_and_keep_stored_rows(spark, sf001, odd):
+    from cadenza import jobs
+
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    names = ("invoice", "invoice_line", "fx_rate", "track", "album", "artist", "genre")
+    for table in ("dwh.fact_invoice", "dwh.fact_invoice_line"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    stored = jobs.fact_invoice_line(spark, odd).where("invoice_line_id < 0").count()
+    for source in (odd, sf001):
+        for name in names:
+            shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+        w = jobs.Lazy(spark, folder)
+        lines = w.sales_lines.join(w.dim_track, "track_id", "left").groupBy(F.to_date("invoice_date").alias("d"), "genre_name").agg(
+            F.count(F.lit(1)), F.coalesce(F.sum("quantity"), F.lit(0)), F.coalesce(F.sum("total_line"), F.lit(0)).cast("decimal(38,2)"))
+        assert sorted(map(str, map(tuple, jobs.genre_sales_stream(spark, folder).collect()))) == sorted(map(str, map(tuple, lines.collect())))
+        assert sorted(map(str, jobs.fact_invoice_line_stream(spark, folder).collect())) == sorted(map(str, w.fact_invoice_line.collect()))
+        assert sorted(map(str, jobs.fact_invoice_upsert(spark, folder).collect())) == sorted(map(str, w.fact_invoice.collect()))
+    ids = jobs.Lazy(spark, odd).fact_invoice_line.select("invoice_line_id")
+    assert stored == 0 and ids.join(spark.table("dwh.fact_invoice_line"), "invoice_line_id", "left_anti").isEmpty()
