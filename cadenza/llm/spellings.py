@@ -16,9 +16,6 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = SMALL + "".join(map(chr, range(0xC0, 0x100)))
 SYMBOLS = "012345"
 
-# One run in so many has a letter removed by ``with_slips``.
-SLIPS = 97
-
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, run): every run of Latin letters in a text, with A to Z in lower case."""
@@ -26,18 +23,6 @@ def letter_runs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(runs).alias("run"))
 
 
-def with_slips(runs: DataFrame) -> DataFrame:
-    """(word): the runs, one in 97 of them without one of its letters.
-
-    A document's id and the run decide which, so the corpus holds known misspellings to be found again.
-    Runs without a doc_id stay as they are.
-    """
-    code = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), F.col("run")))
-    at = (code % F.length("run")).cast("int")
-    slip = F.col("doc_id").isNotNull() & (code % SLIPS == 0)
-    return runs.select(F.when(slip, F.concat(F.substr("run", F.lit(1), at), F.substr("run", at + 2))).otherwise(F.col("run")).alias("word"))
-
-
 def word_counts(words: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
     """(word, n): words of enough letters that occur often enough."""
     return words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
@@ -102,11 +87,3 @@ def spelling_groups(words: DataFrame, ratio: int = 2) -> DataFrame:
     groups = materialize(near.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(taken, F.col("best.form")).alias("form"), F.when(taken, F.col("form_n")).alias("form_n")), "spelling-forms")
     ends = roots(groups.where("form is not null"))
     return groups.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def document_spellings(spark, folder: str) -> DataFrame:
-    """Spelling variants among the words of all documents of a folder, with added slips.
-
-    Null texts have no words."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return spelling_groups(word_counts(with_slips(letter_runs(docs))))

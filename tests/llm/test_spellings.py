@@ -1,11 +1,8 @@
 """Spelling groups against comparing every word with every other."""
 
 import random
-import re
-import zlib
-from collections import Counter
 
-from cadenza.llm.spellings import letter_runs, spelling_groups, with_slips, word_counts
+from cadenza.llm.spellings import letter_runs, spelling_groups, word_counts
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -16,18 +13,6 @@ def one_edit(a: str, b: str) -> bool:
     return len(a) == len(b) + 1 and any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
 
 
-def plain_words(rows) -> Counter:
-    words = Counter()
-    for doc, text, *_ in rows:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if c.isascii() else c for c in run)
-            code = zlib.crc32(f"{doc}:{run}".encode())
-            if doc is not None and code % 97 == 0:
-                run = run[: code % len(run)] + run[code % len(run) + 1 :]
-            words[run] += 1
-    return words
-
-
 def plain_groups(words: dict[str, int]) -> set[tuple]:
     near = {w: [x for x in words if one_edit(w, x)] for w in words}
     form = {w: min(near[w], key=lambda x: (-words[x], x), default=None) for w in words}
@@ -57,15 +42,12 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_words_of_odd_texts(spark):
-    rows = [(i, " ".join(["Straße ÀÉ naïve Naïve receive×d o'clock don’t x1y2 recieve"] * 3), "n") for i in range(200)]
-    rows += [(None, "Receive receive receive", "n"), (900, None, "n"), (901, "", "n"), (902, "receive " * 20000, "n"), rows[0]]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, word string")
-    expected = {w: n for w, n in plain_words(rows).items() if len(w) >= 5 and n >= 3}
-    counts = word_counts(with_slips(letter_runs(docs)))
-    assert {r.word: r.n for r in counts.collect()} == expected
-    assert set(map(tuple, spelling_groups(counts).collect())) == plain_groups(expected)
+    rows = [(i, "Straße ÀÉ naïve Naïve receive×d o'clock don’t x1y2 recieve", "n") for i in range(5)]
+    rows += [(None, "Receive receive", "n"), (900, None, "n"), (901, "", "n"), (902, "receive " * 20000, "n"), rows[0]]
+    words = letter_runs(spark.createDataFrame(rows, "doc_id long, text string, word string")).withColumnRenamed("run", "word")
+    assert {r.word: r.n for r in word_counts(words).collect()} == {"straße": 6, "naïve": 12, "receive×d": 6, "clock": 6, "recieve": 6, "receive": 20002}
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert spelling_groups(word_counts(with_slips(letter_runs(docs)))).count() == 0
+    assert spelling_groups(word_counts(letter_runs(docs).withColumnRenamed("run", "word"))).count() == 0
