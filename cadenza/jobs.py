@@ -451,6 +451,18 @@ def sales_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(dashboards.lookup_layout(Lazy(spark, folder).sales_lines, files), "dwh.sales_lookup")
 
 
+def track_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every track with its album, artist, genre, media type and playlist names."""
+    s = Staging(spark, folder)
+    return dashboards.track_catalogue(s.track, s.album, s.artist, s.genre, s.mediatype, s.playlist, s.playlist_track)
+
+
+def similar_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """For each artist the ten artists whose buyers overlap most with its own."""
+    w = Lazy(spark, folder)
+    return dashboards.similar_artists(w.invoice_usd, w.line_usd, w.dim_track)
+
+
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """One person id for all customer records of the same person."""
     return customers.customer_identity_resolution(Staging(spark, folder).shopper)
@@ -529,6 +541,11 @@ def customer_return_scores(spark: SparkSession, folder: str) -> DataFrame:
     return learned.customer_return_scores(Staging(spark, folder).invoice, LAST_YEAR)
 
 
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of every billing country in 2023, learned from earlier years."""
+    return learned.revenue_forecast(Staging(spark, folder).invoice, LAST_YEAR)
+
+
 def learned_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     w = Lazy(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.components import components
 from cadenza.operators.joins import join_counted
 from cadenza.session import materialize
-from cadenza.sources.sinks import replace_partitions, replace_table
+from cadenza.sources.sinks import replace_partitions, replace_table, sync_partitions
 
 VERSIONED = ["address", "city", "state", "country", "postal_code", "support_rep_id"]
 HISTORY_COLUMNS = ["customer_id", *VERSIONED, "valid_from", "valid_to", "is_current"]
@@ -72,6 +72,33 @@ def customer_history(table: DataFrame) -> DataFrame:
     return table.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
+KEPT_AFTER_ERASURE = ["customer_id", "country", "support_rep_id"]
+BILLING_ADDRESS = ["billing_address", "billing_city", "billing_state", "billing_postal_code"]
+
+
+def erase_customers(requests: DataFrame, database: str) -> DataFrame:
+    """Erase personal data of the customers in ``requests`` (customer_id) from the stored warehouse.
+
+    In ``dim_customer`` only their id, country and support employee stay; in ``fact_invoice``, stored in year
+    folders, their billing addresses go. Amounts, days and countries stay, and so do all reports on
+    them. Files that held erased data are replaced, others aren't touched. Repeating it changes nothing. Returns the
+    stored customers.
+    """
+    asked = materialize(requests.select("customer_id").where("customer_id is not null").distinct().withColumn("_asked", F.lit(True)), "erasure-requests")
+
+    def without(table: str, columns: list[str]) -> DataFrame:
+        rows = requests.sparkSession.table(f"{database}.{table}")
+        erased = {c: F.when(F.col("_asked").isNull(), F.col(c)) for c in columns}
+        return rows.join(asked, "customer_id", "left").withColumns(erased).select(rows.columns)
+
+    sync_partitions(without("fact_invoice", BILLING_ADDRESS), f"{database}.fact_invoice", "invoice_year")
+    people = requests.sparkSession.table(f"{database}.dim_customer")
+    erased = without("dim_customer", [c for c in people.columns if c not in KEPT_AFTER_ERASURE])
+    if not people.exceptAll(erased).isEmpty():
+        replace_table(materialize(erased, "kept-customers"), f"{database}.dim_customer")
+    return requests.sparkSession.table(f"{database}.dim_customer")
+
+
 def customer_identity_resolution(shopper: DataFrame) -> DataFrame:
     """The smallest customer id among the records of one person, and how many records there are.
 

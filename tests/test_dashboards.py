@@ -58,3 +58,32 @@ def test_searches_of_the_lookup_table_open_few_files(spark, sf001):
             values = {v.date() for v in values}
         opened = sum(sum(a <= v <= b for a, b in ranges) for v in values) / len(values)
         assert opened <= 0.5 * len(files), column
+
+
+def test_catalogue_lists_all_names(spark):
+    tables = {
+        "track": ("trackid long, name string, albumid long, mediatypeid long, genreid long", [(1, "One", 10, 1, 7), (2, None, 99, 9, None)]),
+        "album": ("albumid long, title string, artistid long", [(10, "Album", 99)]),
+        "artist": ("artistid long, name string", [(20, "Nobody")]),
+        "genre": ("genreid long, name string", [(7, "Rock")]),
+        "mediatype": ("mediatypeid long, name string", [(1, "Tape")]),
+        "playlist": ("playlistid long, name string", [(1, "é"), (2, "z"), (3, "Z"), (4, "z"), (5, None), (6, "empty")]),
+        "playlist_track": ("playlistid long, trackid long", [(1, 1), (2, 1), (2, 1), (3, 1), (4, 1), (5, 1), (77, 1), (77, 2)]),
+    }
+    got = dashboards.track_catalogue(*(spark.createDataFrame(rows, schema) for schema, rows in tables.values())).collect()
+    assert sorted(map(tuple, got)) == [(1, "One", "Album", None, "Rock", "Tape", 5, ["Z", "z", "é"]), (2, None, None, None, None, None, 0, [])]
+
+
+def test_similar_artists_equal_comparing_all(spark, odd):
+    w = jobs.Lazy(spark, odd)
+    artist = {r.track_id: r.artist_id for r in w.dim_track.collect()}
+    buyer = {r.invoice_id: r.customer_id for r in w.invoice_usd.collect()}
+    buyers = defaultdict(set)
+    for r in w.line_usd.collect():
+        if r.track_id in artist and buyer[r.invoice_id] is not None:
+            buyers[artist[r.track_id]].add(buyer[r.invoice_id])
+    expected = set()
+    for a in buyers:
+        pairs = [(-len(buyers[a] & buyers[b]) / len(buyers[a] | buyers[b]), b) for b in buyers if a != b and len(buyers[a] & buyers[b]) >= 2]
+        expected |= {(a, b, i, len(buyers[a] & buyers[b]), -s) for i, (s, b) in enumerate(sorted(pairs)[:10], 1)}
+    assert expected and set(map(tuple, jobs.similar_artists(spark, odd).collect())) == expected

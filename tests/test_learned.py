@@ -129,3 +129,35 @@ def test_backtest_equals_counting_by_hand(spark, sf001):
         assert got[method] == (len(people), len(pairs), len(hits), len(lucky), len(hits) / len(pairs), len(lucky) / len(people))
     empty = recommend.recommendation_backtest(w.dim_customer, w.invoice_usd, w.line_usd, w.dim_track, dt.date(2040, 1, 1))
     assert sorted(map(tuple, empty.collect())) == [(m, 0, 0, 0, 0, None, None) for m in ("header_total", "line_spend")]
+
+
+def test_forecast_beats_repeating_the_last_year(spark, sf001):
+    import datetime as dt
+    from collections import Counter
+
+    from cadenza.plans.learned import revenue_forecast
+
+    cutoff = dt.date(2023, 1, 1)
+    invoice = spark.read.parquet(f"{sf001}/invoice.parquet")
+    got = {(r.billing_country, r.month): r.forecast_usd for r in revenue_forecast(invoice, cutoff).collect()}
+    revenue, countries = Counter(), set()
+    for r in invoice.dropDuplicates(["invoiceid"]).where("invoicedate is not null and billingcountry is not null").collect():
+        revenue[r.billingcountry, r.invoicedate.year, r.invoicedate.month] += float(r.total or 0)
+        countries |= {r.billingcountry} if r.invoicedate.year < 2023 else set()
+    assert got.keys() == {(c, m) for c in countries for m in range(1, 13)}
+    error, plain = (sum((f(c, m) - revenue[c, 2023, m]) ** 2 for c, m in got) for f in (lambda c, m: got[c, m], lambda c, m: revenue[c, 2022, m]))
+    assert error <= 0.8 * plain + len(got), (error / plain)
+    past = revenue_forecast(invoice.where("invoicedate < '2023-01-01'"), cutoff).collect()
+    assert all(abs(got[r.billing_country, r.month] - r.forecast_usd) < 1e-3 for r in past)
+
+
+def test_forecast_without_earlier_years(spark):
+    import datetime as dt
+
+    from cadenza.plans.learned import revenue_forecast
+
+    schema = "invoiceid long, invoicedate timestamp_ntz, billingcountry string, total double"
+    rows = [(1, dt.datetime(2022, 12, 5), "A", 24.0), (2, dt.datetime(2023, 1, 5), "B", 24.0), (3, None, "C", 1.0), (4, dt.datetime(2022, 12, 5), None, 1.0)]
+    got = revenue_forecast(spark.createDataFrame(rows, schema), dt.date(2023, 1, 1)).collect()
+    assert sorted(map(tuple, got)) == [("A", m, 2.0) for m in range(1, 13)]
+    assert revenue_forecast(spark.createDataFrame([], schema), dt.date(2023, 1, 1)).count() == 0
