@@ -1,7 +1,7 @@
 """Fingerprints of documents that add up: a homomorphic hash of the multiset of paragraphs.
 
 Each paragraph is hashed to a wide vector. A document's fingerprint is the sum of its paragraphs'
-vectors, each lane modulo 2¹⁶. So the order of paragraphs doesn't matter, and a paragraph that is
+vectors, each lane modulo 2³². So the order of paragraphs doesn't matter, and a paragraph that is
 inserted or deleted is added or subtracted without reading the rest.
 
 A vector has two parts. The first EXACT lanes are a BLAKE2b digest of the paragraph: equal sums mean
@@ -25,31 +25,31 @@ from pyspark.sql import types as T
 from cadenza.llm.words import PIECE_BYTES, find_words, shingles
 from cadenza.session import ship_library
 
-EXACT = 32
+EXACT = 16
 SKETCH = 256
 RUN = 3
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
-    """One row of EXACT + SKETCH unsigned 16-bit lanes for each text; an empty text has zeros."""
+    """One row of EXACT + SKETCH unsigned 32-bit lanes for each text; an empty text has zeros."""
     paragraphs, rows = [], np.zeros(len(texts) + 1, np.int64)
     for i, text in enumerate(texts):
         if text:
             paragraphs += text.split("\n")
         rows[i + 1] = len(paragraphs)
-    out = np.zeros((len(texts), EXACT + SKETCH), np.uint16)
+    out = np.zeros((len(texts), EXACT + SKETCH), np.uint32)
     if not paragraphs:
         return out
     raw = [p.encode("utf-8", "surrogatepass") for p in paragraphs]
-    digests = np.frombuffer(b"".join(blake2b(p, digest_size=2 * EXACT).digest() for p in raw), "<u2").reshape(-1, EXACT)
+    digests = np.frombuffer(b"".join(blake2b(p, digest_size=4 * EXACT).digest() for p in raw), "<u4").reshape(-1, EXACT)
     full = np.flatnonzero(np.diff(rows))
-    out[full, :EXACT] = np.add.reduceat(digests, rows[full], dtype=np.uint16)
+    out[full, :EXACT] = np.add.reduceat(digests, rows[full], dtype=np.uint32)
     runs, first = shingles(find_words(pa.array(raw, pa.binary())), RUN)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first[rows]))
     lane = text_of * SKETCH + (runs % np.uint64(SKETCH)).astype(np.int64)
     sign = np.where(runs >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(lane, sign, len(texts) * SKETCH).reshape(len(texts), SKETCH)
-    out[:, EXACT:] = (sums.astype(np.int64) & 0xFFFF).astype(np.uint16)
+    out[:, EXACT:] = (sums.astype(np.int64) & 0xFFFFFFFF).astype(np.uint32)
     return out
 
 
@@ -67,7 +67,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """From 0 to 1 for each pair of rows: 1 for equal fingerprints, else the estimated cosine of
     their counts of word runs. The standard error is about 1/sqrt(SKETCH) for unlike texts and
     less for like ones."""
-    x, y = (m[:, EXACT:].view(np.int16).astype(np.float64) for m in (np.ascontiguousarray(a), np.ascontiguousarray(b)))
+    x, y = (m[:, EXACT:].view(np.int32).astype(np.float64) for m in (np.ascontiguousarray(a), np.ascontiguousarray(b)))
     size = np.sqrt((x * x).sum(1) * (y * y).sum(1))
     cosine = np.clip((x * y).sum(1) / np.where(size > 0, size, 1), 0, 1)
     return np.where((a == b).all(1), 1.0, cosine)
@@ -75,7 +75,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def as_text(rows: np.ndarray) -> list[str]:
     """Fingerprints as strings: base64 of their little-endian lanes."""
-    raw, width = rows.astype("<u2").tobytes(), 2 * rows.shape[1]
+    raw, width = rows.astype("<u4").tobytes(), 4 * rows.shape[1]
     return [b64encode(raw[i : i + width]).decode() for i in range(0, len(raw), width)]
 
 

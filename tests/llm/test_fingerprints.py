@@ -48,3 +48,10 @@ def test_odd_tables(spark):
     assert alone.edited_sha256 == sha256(b"abab").hexdigest() and alone.near_next == 1.0
     repeated = [(1, "same"), (1, "same"), (1, "other"), (None, "none"), (None, None)]
     assert fingerprint_edits(spark.createDataFrame(repeated, schema)).count() == 5
+
+
+def test_long_repetitive_texts_are_alike():
+    for words in (800, 80_000, 400_000):
+        text = "same " * words
+        a, b = fingerprints([text]), fingerprints([text[: len(text) // 2]])
+        assert likeness(a, b)[0] > 0.99
