@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 # By the sources' order, repeating: weight, and slope of the weight over time (-1 to 1).
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -57,12 +59,12 @@ def schedule(docs: DataFrame, share: float = SHARE, passes: int = MOST_PASSES) -
     null where the document isn't needed, and the words taken.
 
     Within a source, documents stand in the order of a hash, so reruns agree. The last document of
-    a source's share is taken in part. A source's running total is kept by hash ranges, so that no
-    task has a whole source. A null text has no words, is taken with none and has no position.
+    a source's share is taken in part. A source's running total is kept by the hash's leading bits, so
+    that no task has a whole source; how many bits makes no difference to the result. A null text has no words, is taken with none and has no position.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.xxhash64("doc_id", "text")
-    rows = docs.withColumns({"size": word_count(F.col("text")), "_order": order}).withColumn("_part", F.pmod("_order", F.lit(parts)))
+    rows = docs.withColumns({"size": word_count(F.col("text")), "_order": order}).withColumn("_part", F.shiftright("_order", 63 - parts.bit_length()))
     ranges = rows.groupBy("source", "_part").agg(F.sum("size").alias("_in_part"))
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("_before", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
@@ -96,13 +98,20 @@ def first_words(text: Column, count: Column) -> Column:
 def mix(docs: DataFrame, share: float = SHARE, passes: int = MOST_PASSES) -> DataFrame:
     """The mix in training order, with the columns of ``docs``: documents taken twice come twice,
     and the last of each source ends where the source's share does."""
+    return _turns(docs, share, passes).orderBy("_position", "doc_id").select(docs.columns)
+
+
+def _turns(docs: DataFrame, share: float, passes: int) -> DataFrame:
+    """Each text as the mix takes it, with its _position."""
     turns = schedule(docs, share, passes).withColumn("_turn", F.explode("starts")).where("_turn.words > 0")
     cut = F.when(F.col("_turn.words") < F.col("size"), first_words(F.col("text"), F.col("_turn.words"))).otherwise(F.col("text"))
-    return turns.withColumns({"text": cut, "_position": F.col("_turn.position")}).orderBy("_position", "doc_id").select(docs.columns)
+    return turns.withColumns({"text": cut, "_position": F.col("_turn.position")}).select(*docs.columns, "_position")
 
 
 def document_mix(spark, folder: str) -> DataFrame:
-    """What the mix takes of each document, and when its first turn comes."""
+    """What the mix holds of each document, counted in the stored mix, and when its first turn comes."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
-    plan = schedule(docs).withColumn("position", F.col("starts")[0]["position"])
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "position")
+    mixed = materialize(_turns(docs, SHARE, MOST_PASSES).orderBy("_position", "doc_id"), "mix", "zstd")
+    held = mixed.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("taken"), F.min("_position").alias("position"))
+    plan = schedule(docs).select("doc_id", "size", "source_size", "target")
+    return plan.join(held, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).select(*plan.columns, "taken", "position")

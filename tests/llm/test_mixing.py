@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 
-from cadenza.llm.mixing import WEIGHTS, mix, schedule, targets
+from pyspark.sql import functions as F
+
+from cadenza.llm.mixing import WEIGHTS, document_mix, mix, schedule, targets
 
 
 def plain_targets(sizes: dict, share: float = 1.5) -> dict:
@@ -42,3 +44,25 @@ def test_taken_words_meet_the_targets(spark):
         words[r.source] += len(r.text.split())
     assert all(words[s] == taken[s] for s in words)
     assert schedule(docs.limit(0)).count() == 0
+
+
+def test_partitions_make_no_difference(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in (4, 16, 211):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append(([r.doc_id for r in mix(docs).select("doc_id").collect()], sorted(map(str, document_mix(spark, odd).collect()))))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+    plan = {r.doc_id: r.taken for r in schedule(docs).select("doc_id", "taken").collect()}
+    assert {r.doc_id: r.taken for r in document_mix(spark, odd).collect()} == plan
+
+
+def test_positions_follow_the_weights(spark):
+    """Halfway through training, a source with a falling weight has had more than half of its words."""
+    docs = spark.createDataFrame([(i, "word", "abc"[i % 3]) for i in range(3000)], "doc_id long, text string, source string")
+    rows = schedule(docs).select("source", F.explode("starts").alias("s")).where("s.words > 0").collect()
+    for source, slope in zip("abc", (-0.5, 0.0, 0.5)):
+        positions = [r.s.position for r in rows if r.source == source]
+        share = sum(p < 0.5 for p in positions) / len(positions)
+        assert abs(share - (0.5 - slope / 4)) < 0.02 and min(positions) >= 0 and max(positions) <= 1
