@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +63,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _measured(mixing.mix(docs), docs.columns)
 
 
+def _in_stored_order(docs: DataFrame) -> DataFrame:
+    """Documents dealt to partitions as they follow each other in their files. Spark itself reads large files
+    first. What wasn't read from files stays as it is."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return docs
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartitionByRange(parts, "_file", "_row").sortWithinPartitions("_file", "_row").drop("_file", "_row")
+
+
 @_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences, one row for each piece of a document."""
-    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
+    """Token sequences, one row for each piece of a document. Sequences are numbered in training order."""
+    return packing.pack(_in_stored_order(docs), os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
