@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions import money
+from cadenza.operators.joins import join_counted
 from cadenza.operators.ranking import ordered_positions
 from cadenza.operators.windows import top_n_per_group
 from cadenza.session import materialize
@@ -115,7 +116,12 @@ def recommend_from_purchases(bought: DataFrame, genres: int = 2, per_genre: int
     ranked = ordered_positions(popularity, ["genre_name"], "total_spent", "track_id", "_rank")
     owned = bought.select("customer_id", "track_id").distinct()
     expanded = favs.withColumn("_rank", F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(per_genre)))).drop("_owned")
-    candidates = expanded.join(ranked, ["genre_name", "_rank"]).join(owned, ["customer_id", "track_id"], "left_anti")
+    # All fans of a genre ask for its first ranks, so these may hold most rows.
+    place = F.struct("genre_name", "_rank")
+    expanded = materialize(expanded.withColumn("_place", place).drop("_rank", "genre_name"), "wanted-ranks")
+    asked = expanded.groupBy("_place").agg(F.count(F.lit(1)).alias("_asked"))
+    ranked = materialize(ranked.withColumn("_place", place).join(asked, "_place"), "ranked-tracks")
+    candidates = join_counted(expanded, ranked, "_place", "_asked", expanded.count()).join(owned, ["customer_id", "track_id"], "left_anti")
     picked = top_n_per_group(candidates, ["customer_id", "genre_name"], [F.col("_rank")], per_genre)
     return picked.select(
         "customer_id", "genre_name", "customer_genre_spent", "track_id", "track_name",

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.session import ship_library
+from cadenza.session import materialize, ship_library
+from cadenza.sources.sinks import append_missing
 
 RATE_ROW_SCHEMA = T.StructType([
     T.StructField("requested_date", T.DateType()),
@@ -101,6 +102,21 @@ def fetch_rates(days: DataFrame, day_col: str, fetch: Callable, base: str = "USD
     return distinct_days.repartition(partitions, "day").mapInPandas(run, RATE_ROW_SCHEMA)
 
 
+def load_missing_rates(days: DataFrame, day_col: str, fetch: Callable, table: str, **options) -> DataFrame:
+    """Ask for the rates of those days that ``table`` lacks, add them to it, and return the table.
+
+    A repeated load makes no request for days it has. A day that the service couldn't answer isn't stored, so the
+    next load asks for it again. ``options`` go to ``fetch_rates``.
+    """
+    spark = days.sparkSession
+    wanted = days.select(F.col(day_col).cast("date").alias("requested_date"))
+    if spark.catalog.tableExists(table):
+        wanted = wanted.join(spark.table(table), "requested_date", "left_anti")
+    # Stored before it is added, so that no day is asked for twice.
+    append_missing(materialize(fetch_rates(wanted, "requested_date", fetch, **options), "fetched-rates"), table, "requested_date")
+    return spark.table(table)
+
+
 RATE_DOCUMENT_SCHEMA = "date STRING, base STRING, rates MAP<STRING, DECIMAL(12,6)>"
 
 

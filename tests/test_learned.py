@@ -161,3 +161,30 @@ def test_forecast_without_earlier_years(spark):
     got = revenue_forecast(spark.createDataFrame(rows, schema), dt.date(2023, 1, 1)).collect()
     assert sorted(map(tuple, got)) == [("A", m, 2.0) for m in range(1, 13)]
     assert revenue_forecast(spark.createDataFrame([], schema), dt.date(2023, 1, 1)).count() == 0
+
+
+def test_best_products_equal_scoring_all(spark, monkeypatch):
+    import numpy as np
+
+    from cadenza.plans import learned
+
+    monkeypatch.setattr(learned, "CUSTOMERS_PER_BLOCK", 10)
+    monkeypatch.setattr(learned, "TRACKS_PER_BLOCK", 25)
+    draw = np.random.default_rng(5)
+    # Lengths are spread like those of tracks of very different popularity; some factors are equal or zero.
+    traits = draw.normal(size=(600, 4)) * np.exp(draw.normal(size=(600, 1)) * 1.5)
+    taste = draw.normal(size=(80, 4))
+    traits[5:9], taste[3], traits[20] = traits[4], 0, 0
+    bought = [draw.choice(600, n, replace=False).tolist() for n in [595, *[5] * 79]]
+    people = spark.createDataFrame([(i, t.tolist(), b) for i, (t, b) in enumerate(zip(taste, bought))], "customer_id long, taste array<float>, bought array<long>")
+    tracks = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(traits)], "track_id long, traits array<float>")
+    compared, count = [], learned._best_unbought
+    monkeypatch.setattr(learned, "_best_unbought", lambda pairs, k: compared.append(pairs.count()) or count(pairs, k))
+    got = {(r.customer_id, r["rank"]): r.track_id for r in learned.best_products(people, tracks, 10).collect()}
+    scores = taste.astype(np.float32).astype(float) @ traits.astype(np.float32).astype(float).T
+    expected = {}
+    for i, row in enumerate(scores):
+        free = [(-s, t) for t, s in enumerate(row) if t not in set(bought[i])]
+        expected |= {(i, place): t for place, (_, t) in enumerate(sorted(free)[:10], 1)}
+    assert got == expected
+    assert sum(compared) < 0.6 * 8 * 24

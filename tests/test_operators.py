@@ -153,3 +153,15 @@ def test_release_deletes_only_noted_tables(spark):
     assert len(paths) == 1 and folder.exists()
     release(spark, paths)
     assert not folder.exists() and not paths and kept.count() == 3
+
+
+def test_ranks_with_one_value_on_most_rows(spark):
+    from cadenza.operators.ranking import global_rank
+
+    rows = [(i, None if i % 50 == 0 else "g", None if i % 97 == 0 else 5.0 if i % 10 else float(i)) for i in range(5000)]
+    got = global_rank(spark.createDataFrame(rows, "id long, kind string, v double"), "v", ["kind"]).collect()
+    values = {}
+    for _, kind, v in rows:
+        values.setdefault(kind, []).append(v)
+    larger = {(k, v): sum((w is None) > (v is None) or v is not None and w is not None and w > v for w in values[k]) for k in values for v in set(values[k])}
+    assert len(got) == len(rows) and all(r.rank_desc == 1 + larger[r.kind, r.v] for r in got)

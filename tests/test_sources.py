@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from cadenza.plans import ingest
 from cadenza.sources import raw_files
-from cadenza.sources.rate_service import TransportError, fetch_rates
+from cadenza.sources.rate_service import TransportError, fetch_rates, load_missing_rates
 
 
 def _write(folder, name, text):
@@ -90,6 +90,30 @@ def test_fetch_skips_failed_days(spark):
     ]
 
 
+def test_load_asks_only_for_missing_days(spark, tmp_path):
+    log = tmp_path / "asked"
+
+    class Service:
+        """Made-up rate service for the test: notes each request and has no answer for some days."""
+
+        def __init__(self, failing):
+            self.failing = failing
+
+        def __call__(self, day, base, quote):
+            with open(log, "a") as f:
+                f.write(f"{day.day} ")
+            if day.day in self.failing:
+                raise TransportError("unreachable")
+            return {"date": day.isoformat(), "base": base, "rates": {quote: 3.25}}
+
+    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 3, 3)] + [(None,)], "d date")
+    for failing, asked, stored in (({2}, {1, 2, 3}, 2), (set(), {2}, 3), (set(), set(), 3)):
+        log.write_text("")
+        assert load_missing_rates(days, "d", Service(failing), "rates_test.rates", pause_seconds=0).count() == stored
+        got = log.read_text().split()
+        assert sorted(got) == sorted(map(str, asked))
+
+
 def test_fetch_fails_on_malformed_answer(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 1),)], "d date")
     with pytest.raises(Exception) as err:
