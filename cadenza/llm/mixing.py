@@ -109,9 +109,10 @@ def _turns(docs: DataFrame, share: float, passes: int) -> DataFrame:
 
 
 def document_mix(spark, folder: str) -> DataFrame:
-    """What the mix holds of each document, counted in the stored mix, and when its first turn comes."""
+    """What the mix holds of each document, counted in its sorted texts, and when its first turn comes."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
-    mixed = materialize(_turns(docs, SHARE, MOST_PASSES).orderBy("_position", "doc_id"), "mix", "zstd")
-    held = mixed.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("taken"), F.min("_position").alias("position"))
+    mixed = _turns(docs, SHARE, MOST_PASSES).orderBy("_position", "doc_id")
+    counted = materialize(mixed.select("doc_id", "_position", word_count(F.col("text")).alias("words")), "mix")
+    held = counted.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("_position").alias("position"))
     plan = schedule(docs).select("doc_id", "size", "source_size", "target")
     return plan.join(held, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).select(*plan.columns, "taken", "position")
