@@ -70,10 +70,12 @@ def schedule(docs: DataFrame, share: float = SHARE, passes: int = MOST_PASSES) -
     ranges = ranges.withColumn("_before", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
     plan = targets(ranges.select("source", F.col("_in_part").alias("size")), share, passes)
     known = ranges.drop("_in_part").alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-    known = known.select(F.col("r.source").alias("_source"), F.col("_part").alias("_p"), "_before", "source_size", "target", "slope")
-    inside = Window.partitionBy("source", "_part").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)
+    # One key for the running total and the join, so that the texts are shuffled once. Null sources are equal.
+    known = known.select(F.struct(F.col("r.source").alias("source"), F.col("_part").alias("_part")).alias("_place"), "_before", "source_size", "target", "slope")
+    rows = rows.withColumn("_place", F.struct("source", "_part"))
+    inside = Window.partitionBy("_place").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    placed = placed.join(known, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_p")))
+    placed = placed.join(known, "_place")
 
     def turn(i: int) -> Column:
         start = F.col("_before") + F.col("_inside") + F.col("source_size") * i
