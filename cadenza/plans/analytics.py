@@ -370,8 +370,8 @@ def genre_share_by_year(fact_line_wide: DataFrame, dim_track: DataFrame) -> Data
 
 
 def media_type_revenue(fact_line_wide: DataFrame, track: DataFrame) -> DataFrame:
-    """Lines, units and USD line revenue per media type id and calendar year. Media types have no
-    name table, so the id is reported; lines whose track is unknown are left out."""
+    """Lines, units and USD line revenue per media type id and calendar year; lines whose track is
+    unknown are left out. ``dashboards.track_catalogue`` has the names."""
     per_track = (
         fact_line_wide.where(F.col("invoice_date").isNotNull())
         .groupBy("track_id", F.year("invoice_date").alias("year"))
