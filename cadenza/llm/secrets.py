@@ -2,14 +2,17 @@
 
 Everything is built from Spark's own functions, so texts never leave the JVM.
 
-Beside the patterns, strings of 20 characters and more that hold a digit are candidates. A window
-slides over a candidate while the counts of its characters, and from them its Shannon entropy, are
-updated by the character that enters and the one that leaves. The candidate is reported if a window
-reaches the entropy set for its class of characters, unless it is on the allow list.
+Beside the patterns, strings of 20 characters and more are candidates. What the allow list matches is
+cut out of them. A window slides over each part that is left while the counts of its characters, and
+from them its Shannon entropy, are updated by the character that enters and the one that leaves. The
+candidate is reported if a window reaches the entropy set for the part's class of characters. Time
+grows with a string's length, whatever it is.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +22,26 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Character class, its pattern, and the least entropy in bits per character. A window of 20 random
-# characters has about 3.4 bits in the first class and 4.0 in the second.
-CLASSES = (("hexadecimal", r"^[0-9a-fA-F]+$", 3.0), ("any", r".", 3.7))
-# Random-looking strings that are no secrets: UUIDs, dates and times, and runs of the alphabet or digits.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-][0-9-]+Z?$",
-    r"(?i)abcdefgh|01234567|12345678|example|sample|placeholder",
+# Character class, its pattern, and the least entropy in bits per character; the first class that fits
+# counts. A window of 20 random characters has about 3.4 bits if hexadecimal, 4.0 if letters of both
+# cases, and 4.0 in the last class. Digits have 3.3 at most, so plain numbers are never reported.
+# Paths and names are words and numbers in a row: no letter follows a digit, no capital a small letter.
+CLASSES = (
+    ("digits", r"^[0-9]+$", 3.4),
+    ("hexadecimal", r"^[0-9a-fA-F]+$", 3.0),
+    ("letters", r"^[A-Za-z]+$", 3.9),
+    ("path", r"^(?!.*(?:[0-9][A-Za-z]|[a-z][A-Z]))", 4.25),
+    ("any", r"", 3.7),
 )
+# Random-looking strings that are no secrets: UUIDs, dates and times, runs of the alphabet or digits,
+# and words that mark an example.
+ALLOWED = "|".join((
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])",
+    r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9-]+Z?)?(?![0-9])",
+    r"(?i:abcdefgh|01234567|12345678|example|sample|placeholder)",
+))
 # A text without any of these has neither kind of secret, and is done after one look.
 _HINT = r"(?i:passw|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_=-]{20}"
 
@@ -55,36 +67,53 @@ def find(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
 
 
 def top_entropy(string: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy of any window, in bits per character.
+    """Largest Shannon entropy of any window (up to 31 characters), in bits per character.
 
     With counts c, entropy is log2(n) - sum(c log2 c) / n. The sum changes by two terms at a step.
+    The characters are those of CANDIDATE. Their counts take 5 bits each, 12 to a number.
     """
+    first, last = ord("+"), ord("z")
+    terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
+
+    def unit(code: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), code % 12 * 5)
+
+    def step(state: Column, x: Column) -> Column:
+        def count(code: Column) -> Column:
+            return F.call_function("shiftright", F.get(state.counts, F.floor(code / 12).cast("int")), code % 12 * 5).bitwiseAND(F.lit(31).cast("long")).cast("int")
+
+        def place(n: Column, k: Column) -> Column:
+            entering = F.when(F.floor(x.entering / 12) == k, unit(x.entering)).otherwise(F.lit(0).cast("long"))
+            leaving = F.when(F.floor(x.leaving / 12) == k, unit(x.leaving)).otherwise(F.lit(0).cast("long"))
+            return n + entering - leaving
+
+        gone = count(x.leaving)
+        stays = count(x.entering) - F.when(x.entering == x.leaving, 1).otherwise(0)
+        total = state.total - F.coalesce(F.get(terms, gone) - F.get(terms, gone - 1), F.lit(0.0)) + F.get(terms, stays + 1) - F.get(terms, stays)
+        least = F.when(x.i >= window - 1, F.least(state.least, total)).otherwise(state.least)
+        return F.struct(F.transform(state.counts, place).alias("counts"), total.alias("total"), least.alias("least"))
+
+    def steps(codes: Column) -> Column:
+        return F.transform(codes, lambda c, i: F.struct(i.alias("i"), c.alias("entering"), F.get(codes, i - window).alias("leaving")))
 
-    def term(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    zeros = F.array_repeat(F.lit(0).cast("long"), (last - first) // 12 + 1)
+    start = F.struct(zeros.alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) - first)
+    # As an array of one element, the codes are computed once for all steps.
+    moves = F.transform(F.array(codes), steps)[0]
+    return F.log2(F.lit(float(window))) - F.aggregate(moves, start, step, lambda s: s.least) / window
 
-    def step(state: Column, i: Column) -> Column:
-        full = i > window
-        first = F.when(full, i - window).otherwise(F.lit(1))
-        inside = F.substr(string, first, i - first)  # the window before character i enters
-        leaving, entering = F.substr(string, first, F.lit(1)), F.substr(string, i, F.lit(1))
-        gone = F.length(inside) - F.length(F.replace(inside, leaving))
-        stays = F.length(inside) - F.length(F.replace(inside, entering)) - F.when(full & (leaving == entering), 1).otherwise(0)
-        total = state.total - F.when(full, term(gone) - term(gone - 1)).otherwise(0.0) + term(stays + 1) - term(stays)
-        return F.struct(total.alias("total"), F.when(i >= window, F.least(state.least, total)).otherwise(state.least).alias("least"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    return F.log2(F.lit(float(window))) - F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s.least) / window
+def looks_random(string: Column) -> Column:
+    """Whether a window that the allow list doesn't touch reaches the entropy of its part's class."""
 
+    def reaches(part: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for _, pattern, least in reversed(CLASSES):
+            limit = F.when(part.rlike(pattern), least).otherwise(limit)
+        return (F.length(part) >= WINDOW) & (top_entropy(part) >= limit)
 
-def _random(string: Column) -> Column:
-    limit = F.lit(None).cast("double")
-    for _, pattern, least in reversed(CLASSES):
-        limit = F.when(string.rlike(pattern), least).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return ~allowed & (top_entropy(string) >= limit)
+    return F.exists(F.split(F.regexp_replace(string, ALLOWED, " "), " "), reaches)
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -101,7 +130,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     known = F.concat(*[named(find(text, p, g, n), i, kind) for i, (kind, p, g, n) in enumerate(PATTERNS)])
     hinted = text.rlike(_HINT)
-    rows = docs.withColumns({"_known": F.when(hinted, known).otherwise(none), "_strings": F.when(hinted, F.filter(find(text, CANDIDATE), lambda m: _random(m.hit))).otherwise(F.expr("cast(array() as array<struct<start: bigint, end: bigint, hit: string>>)"))})
+    rows = docs.withColumns({"_known": F.when(hinted, known).otherwise(none), "_strings": F.when(hinted, F.filter(find(text, CANDIDATE), lambda m: looks_random(m.hit))).otherwise(F.expr("cast(array() as array<struct<start: bigint, end: bigint, hit: string>>)"))})
     new = F.filter("_strings", lambda m: ~F.exists("_known", lambda k: (k.start < m.end) & (m.start < k.end)))
     return rows.withColumn("secrets", F.array_sort(F.concat("_known", named(new, len(PATTERNS), "random")))).drop("_known", "_strings")
 

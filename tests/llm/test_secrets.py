@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -43,3 +44,27 @@ def test_kinds_and_allow_list(spark):
     assert got[3] == [("random", key)] and got[4] == [] and got[5] == []
     assert got[6] == [("assign", f"secret={key}")] and [k for k, _ in got[7]] == ["hex"]
     assert re.search(CANDIDATE, key) and scan(rows.limit(0)).count() == 0
+
+
+def test_paths_numbers_and_keys_of_letters(spark):
+    """Keys are made up."""
+    letters = "qWvTzKpXrLmBnYcDgHsJfUeA"
+    plain = ["docs/2021/annual-report-summary", "blog/top-10-winter-recipes-for-families", "48213907564482019375", "internationalizations", "2021-03-04T10-11-12Z"]
+    random_ = [letters, "config/prod/q7Zt2Lx9Vb4Nc8Rw1Yk6Hd3", "example/q7Zt2Lx9Vb4Nc8Rw1Yk6Hd3"]
+    rows = spark.createDataFrame([(t, t in random_) for t in plain + random_], "text string, secret boolean")
+    for r in scan(rows).collect():
+        assert bool(r.secrets) == r.secret, r.text
+
+
+def test_time_grows_with_length_alone(spark):
+    draw = random.Random(8)
+    text = "".join(draw.choices("ab", k=1_000_000))
+    row = spark.createDataFrame([(text,)], "t string").select(top_entropy(F.col("t")).alias("h"))
+    began = time.monotonic()
+    assert row.first().h <= 1.0 + 1e-9
+    assert time.monotonic() - began < 60
+
+
+def test_repeated_rows_keep_their_finds(spark):
+    rows = spark.createDataFrame([(1, "token=made-up-value")] * 3, "doc_id long, text string")
+    assert [len(r.secrets) for r in scan(rows).collect()] == [1, 1, 1]
