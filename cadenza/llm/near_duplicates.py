@@ -9,7 +9,7 @@ registers are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ BANDS, BAND_ROWS = 32, 5
 SECOND_REGISTERS, LEAST_EQUAL = 64, 38
 
 MEMBERS_PER_TASK = 500
-# Texts of a bucket are compared in blocks of about so many by as many.
-BLOCK = 256
+# Larger groups are dealt to parts of about so many texts, or bytes of text. Two parts meet in a block.
+PART_TEXTS, PART_BYTES = 2048, 8_000_000
 
 
 def weighted_shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,8 +158,8 @@ def _compare_with_heads(buckets: DataFrame, texts: DataFrame, docs: DataFrame, s
 
 
 def _rare_buckets(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Buckets (bucket, node, meets) of texts (node, text) that share one of their rarest registers,
-    and all registers (node, marks) of each text, cut to 16 bits.
+    """Buckets (bucket, node) of texts (node, text) that share one of their rarest registers, and all
+    registers (node, marks) of each text, cut to 16 bits.
 
     Registers are ordered by how many texts agree in them. Two texts that agree in LEAST_EQUAL of
     them share one among the first of both, and it is the rarest they share. A passage that many
@@ -179,37 +179,127 @@ def _rare_buckets(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     registers = materialize(found.mapInArrow(run, "node long, keys array<long>, marks binary"), "registers")
     keyed = registers.select("node", F.explode("keys").alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = keyed.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("shared"), F.sum("size").alias("meets"))
+    shared = keyed.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("shared"))
     # Registers in which a text agrees with no other come first in its order.
     first = F.greatest(F.lit(0), F.size("shared") - LEAST_EQUAL + 1)
-    return shared.select(F.explode(F.slice("shared", F.lit(1), first)["bucket"]).alias("bucket"), "node", "meets"), registers.select("node", "marks")
+    return shared.select(F.explode(F.slice("shared", F.lit(1), first)["bucket"]).alias("bucket"), "node"), registers.select("node", "marks")
 
 
-def _close_pairs(buckets: DataFrame, registers: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs (node, head) of a bucket's texts that agree in LEAST_EQUAL registers and are not
-    linked yet. A large bucket is dealt to parts, and each part meets each other in a task of its own."""
-    members = buckets.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.min("root").alias("least"), F.max("root").alias("most"))
-    dealt = members.join(sizes.where("least < most").select("bucket", "parts"), "bucket").join(registers, "node")
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = ["bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    blocks = dealt.groupBy(*block).agg(F.collect_list(F.struct("node", "root", "part", "marks")).alias("members")).where(F.size("members") > 1)
+def _in_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
+    """Deal the texts (node) of each group of two and more to blocks (group, low, high), so that any
+    two texts of a group meet in one and a block holds about twice the limit at most."""
+    parts = rows.groupBy(group).agg(F.ceil(F.sum(size) / limit).cast("int").alias("parts"), F.count(F.lit(1)).alias("texts"))
+    dealt = rows.join(parts.where("texts > 1").drop("texts"), group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    return dealt.withColumn("other", F.explode(others)).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "part", "other")
+
+
+def spanning_links(marks: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all texts (rows of registers) which are connected, one less than texts at most.
+
+    Two texts are linked if they agree in LEAST_EQUAL registers and ``alike(text, others)`` says so.
+    A text that is joined is compared only with those that aren't yet.
+    """
+    rest, found = np.arange(len(marks)), [(np.empty(0, int), np.empty(0, int))]
+    while len(rest) > 1:
+        joined, rest = [rest[0]], rest[1:]
+        while joined and len(rest):
+            i = joined.pop()
+            near = (marks[rest] == marks[i]).sum(1) >= LEAST_EQUAL
+            if alike is not None and near.any():
+                near[near] = alike(i, rest[near])
+            if near.any():
+                found.append((rest[near], np.full(near.sum(), i)))
+                joined += rest[near].tolist()
+                rest = rest[~near]
+    a, b = zip(*found, strict=True)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _marks(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SECOND_REGISTERS)
+
+
+def _close_groups(buckets: DataFrame, registers: DataFrame) -> DataFrame:
+    """(node, root) of texts whose registers allow the similarity, directly or over others of their bucket."""
+    blocks = _in_blocks(buckets, "bucket", F.lit(1), PART_TEXTS).join(registers, "node")
+    blocks = blocks.groupBy("bucket", "low", "high").agg(F.collect_list(F.struct("node", "marks")).alias("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 texts = batch.column("members").slice(i, 1).flatten()
-                node, root, part = (texts.field(c).to_numpy(zero_copy_only=False) for c in ("node", "root", "part"))
-                marks = np.frombuffer(b"".join(texts.field("marks").to_pylist()), np.uint16).reshape(len(node), SECOND_REGISTERS)
-                within = part.min() == part.max()
-                for j in range(len(node) - 1):
-                    rest = slice(j + 1, None)
-                    close = ((marks[rest] == marks[j]).sum(1) >= LEAST_EQUAL) & (root[rest] != root[j]) & (within | (part[rest] != part[j]))
-                    if close.any():
-                        others = node[rest][close]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(others, node[j])), pa.array(np.minimum(others, node[j]))], names=["node", "head"])
+                node = texts.field("node").to_numpy(zero_copy_only=False)
+                a, b = spanning_links(_marks(texts.field("marks")))
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+
+    return components(blocks.select("members").mapInArrow(run, "a long, b long"))
+
+
+class _Sets:
+    """Weighted shingles of the texts of a block, to compare one text with many."""
+
+    def __init__(self, column: pa.Array) -> None:
+        parts = [weighted_shingles(column.slice(a, b - a)) for a, b in pieces(column)]
+        self.runs, self.weights = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        self.at = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
+        numbers, self.number = np.unique(self.runs, return_inverse=True)
+        self.weight_of = np.zeros(len(numbers))
+        text = np.repeat(np.arange(len(column)), np.diff(self.at))
+        self.total = np.bincount(text, self.weights, len(column))
+
+    def alike(self, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
+        """Which of the other texts reach the similarity with text i. No text is empty."""
+        own = slice(self.at[i], self.at[i + 1])
+        self.weight_of[self.number[own]] = self.weights[own]
+        sizes = self.at[others + 1] - self.at[others]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) + np.repeat(self.at[others] - first, sizes)
+        theirs, mine = self.weights[place], self.weight_of[self.number[place]]
+        # The similarity is at most the common part of both texts' shares, and with weights of 1 alone it is known.
+        common = np.add.reduceat(np.minimum(theirs / np.repeat(self.total[others], sizes), mine / self.total[i]), first)
+        met = np.add.reduceat((mine > 0).astype(np.int64), first)
+        plain = (sizes == self.total[others]) & (own.stop - own.start == self.total[i])
+        ok = met / (sizes + (own.stop - own.start) - met) >= similarity
+        for k in np.flatnonzero(~plain):
+            their = slice(self.at[others[k]], self.at[others[k] + 1])
+            ok[k] = common[k] >= similarity - 1e-9 and probability_jaccard(self.runs[own], self.weights[own], self.runs[their], self.weights[their]) >= similarity
+        self.weight_of[self.number[own]] = 0
+        return ok
+
+
+def _links_in_groups(groups: DataFrame, registers: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Verified links (node, head) within groups (node, root), enough to join all texts that are alike."""
+    texts = groups.join(found, "node").join(registers, "node")
+    order = ["root", "low", "high"]
+    blocks = _in_blocks(texts, "root", F.octet_length("text"), PART_BYTES).repartition(*order).sortWithinPartitions(*order)
+
+    def links(block: pa.Table) -> pa.RecordBatch:
+        block = block.combine_chunks()
+        node, text, marks = (block.column(c).combine_chunks() for c in ("node", "text", "marks"))
+        sets = _Sets(text)
+        a, b = spanning_links(_marks(marks), lambda i, others: sets.alike(i, others, similarity))
+        node = node.to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["node", "head"])
 
-    return blocks.select("members").mapInArrow(run, "node long, head long").distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last = [], None  # the block that the next batch may continue
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in order], 1)
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(batch)]
+            for a, b in zip(starts, starts[1:], strict=False):
+                if waiting and tuple(keys[a]) != last:
+                    yield links(pa.Table.from_batches(waiting))
+                    waiting = []
+                waiting.append(batch.slice(a, b - a))
+                last = tuple(keys[a])
+        if waiting:
+            yield links(pa.Table.from_batches(waiting))
+
+    return blocks.mapInArrow(run, "node long, head long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -221,8 +311,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     a doc_id are documents of their own.
 
     Texts of a bucket are compared with its head. Where some are unlike it, all texts of the bucket
-    go to a second index by rare registers. There, all texts that aren't linked by then are compared
-    with each other if their registers allow the similarity.
+    go to a second index by rare registers. It gathers groups of texts whose registers allow the
+    similarity. Within a group, each text is compared with all that it isn't joined with yet.
     """
     ship_library(docs.sparkSession)
     sketches = materialize(_sketches(docs), "sketches")
@@ -235,14 +325,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = materialize(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("bucket", "node", "meets"), "buckets")
     links, unlike = _compare_with_heads(shared, texts, docs, similarity)
     mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
-    buckets, registers = _rare_buckets(_texts_of(mixed, texts, docs))
-    buckets = materialize(buckets, "buckets")
-    # Most copies are like the head of a bucket, which leaves few pairs between classes.
-    links = links.union(_compare_with_heads(buckets, texts, docs, similarity)[0])
-    roots = materialize(components(links.toDF("a", "b")), "components")
-    pairs = materialize(_close_pairs(buckets, registers, roots), "pairs")
-    found = materialize(_texts_of(pairs.select("node").union(pairs.select("head")).distinct(), texts, docs), "compared-texts")
-    links = links.union(materialize(_verified(pairs, found, similarity), "alike"))
+    found = materialize(_texts_of(mixed, texts, docs), "compared-texts")
+    buckets, registers = _rare_buckets(found)
+    groups = materialize(_close_groups(buckets, registers), "groups")
+    links = links.union(materialize(_links_in_groups(groups, registers, found, similarity), "alike"))
     roots = materialize(components(links.toDF("a", "b")), "components")
     keys = texts.select("h1", "h2", "node", "first_id")
     rooted = keys.join(roots, "node")

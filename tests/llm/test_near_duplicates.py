@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from cadenza.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, probability_jaccard, signatures, weighted_shingles
+from cadenza.llm import near_duplicates
+from cadenza.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, probability_jaccard, signatures, spanning_links, weighted_shingles
 
 SCHEMA = "doc_id long, text string, band string"
 
@@ -62,7 +64,11 @@ def expected_classes(texts: list[str]) -> list[int]:
     return expected
 
 
-def test_pairs_among_texts_made_of_common_passages(spark):
+@pytest.mark.parametrize("parts", [None, (40, 60_000)])
+def test_pairs_among_texts_made_of_common_passages(spark, monkeypatch, parts):
+    if parts:  # groups are dealt to several blocks
+        monkeypatch.setattr(near_duplicates, "PART_TEXTS", parts[0])
+        monkeypatch.setattr(near_duplicates, "PART_BYTES", parts[1])
     draw = random.Random(3)
     passages = [" ".join(f"p{i}x{j}" for j in range(40)) for i in range(12)]
     texts = []
@@ -98,6 +104,14 @@ def test_pairs_among_texts_that_quote_the_same_passage(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(expected))
 
 
+def test_links_join_a_group_without_all_its_pairs():
+    marks = np.zeros((500, 64), np.uint16)
+    marks[400:] = np.arange(100)[:, None] + 1
+    a, b = spanning_links(marks)
+    assert len(a) == 399 and set(a) | set(b) == set(range(400))
+    assert len(spanning_links(marks, lambda i, others: others % 2 == i % 2)[0]) == 398
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
