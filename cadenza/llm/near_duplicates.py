@@ -195,21 +195,23 @@ def _in_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFra
 
 
 def spanning_links(marks: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all texts (rows of registers) which are connected, one less than texts at most.
+    """Links from all texts (rows of registers) that are connected to the first of them, one less than
+    texts at most.
 
-    Two texts are linked if they agree in LEAST_EQUAL registers and ``alike(text, others)`` says so.
+    Two texts are connected if they agree in LEAST_EQUAL registers and ``alike(text, others)`` says so.
     A text that is joined is compared only with those that aren't yet.
     """
     rest, found = np.arange(len(marks)), [(np.empty(0, int), np.empty(0, int))]
     while len(rest) > 1:
-        joined, rest = [rest[0]], rest[1:]
+        first, rest = rest[0], rest[1:]
+        joined = [first]
         while joined and len(rest):
             i = joined.pop()
             near = (marks[rest] == marks[i]).sum(1) >= LEAST_EQUAL
             if alike is not None and near.any():
                 near[near] = alike(i, rest[near])
             if near.any():
-                found.append((rest[near], np.full(near.sum(), i)))
+                found.append((rest[near], np.full(near.sum(), first)))
                 joined += rest[near].tolist()
                 rest = rest[~near]
     a, b = zip(*found, strict=True)
@@ -230,11 +232,18 @@ def _close_groups(buckets: DataFrame, registers: DataFrame) -> DataFrame:
             for i in range(len(batch)):
                 texts = batch.column("members").slice(i, 1).flatten()
                 node = texts.field("node").to_numpy(zero_copy_only=False)
-                a, b = spanning_links(_marks(texts.field("marks")))
+                # Buckets of much the same texts then link them to the same one.
+                order = np.argsort(node)
+                node = node[order]
+                a, b = spanning_links(_marks(texts.field("marks"))[order])
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
 
-    return components(blocks.select("members").mapInArrow(run, "a long, b long"))
+    # A text's buckets may link it to several others. It keeps the first of them, which the rest are
+    # linked to instead. So texts that share many buckets don't bring as many links each.
+    firsts = blocks.select("members").mapInArrow(run, "a long, b long").groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("b"))
+    ends = F.concat(F.array("a"), F.slice("b", F.lit(2), F.size("b")))
+    return components(firsts.select(F.explode(ends).alias("a"), F.col("b")[0].alias("b")).distinct())
 
 
 class _Sets:
