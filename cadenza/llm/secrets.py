@@ -143,5 +143,9 @@ def document_secrets(spark, folder: str) -> DataFrame:
     """Secrets of every document: how many of each kind, where they lie, and a checksum of the known kinds."""
     found = scan(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).drop("text")
     known = F.filter("secrets", lambda s: s.order < len(PATTERNS))
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s.order == i)).cast("long").alias(f"n_{kind}") for i, (kind, *_) in enumerate(PATTERNS)]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind, *_ in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))

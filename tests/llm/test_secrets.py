@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cadenza.llm.secrets import CANDIDATE, find, scan, top_entropy
+from cadenza.llm.secrets import CANDIDATE, document_secrets, find, scan, top_entropy
 
 
 def test_positions_equal_those_of_a_plain_search(spark):
@@ -68,3 +68,12 @@ def test_time_grows_with_length_alone(spark):
 def test_repeated_rows_keep_their_finds(spark):
     rows = spark.createDataFrame([(1, "token=made-up-value")] * 3, "doc_id long, text string")
     assert [len(r.secrets) for r in scan(rows).collect()] == [1, 1, 1]
+
+
+def test_documents_count_each_kind_on_its_own(spark, tmp_path):
+    """All credentials are made up."""
+    key, hexadecimal = "AKIAABCDEFGHIJKL12", "0123456789abcdef" * 2
+    texts = {1: f"{key} {key}", 2: f"token={hexadecimal} {hexadecimal}", 3: "token=made-up-value", 4: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in document_secrets(spark, str(tmp_path)).collect()}
+    assert got == {1: (0, 2, 0), 2: (1, 0, 2), 3: (1, 0, 0), 4: (0, 0, 0)}
