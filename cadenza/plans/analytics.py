@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.functions import calendar_day, growth_percent, money
 from cadenza.operators.asof import RateCalendar, resolve_days
 from cadenza.operators.ranking import global_rank
+from cadenza.operators.spread import task_count
 from cadenza.operators.stats import exact_describe, exact_quantiles
 from cadenza.operators.windows import previous_value, top_n_per_group
 from cadenza.plans.insights import PIVOT_YEARS
@@ -196,10 +197,11 @@ def rate_staleness_report(invoice: DataFrame, calendar: RateCalendar) -> DataFra
 
 def header_line_reconciliation(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
     """Invoices whose header total differs from the sum of their line amounts."""
-    per_invoice = unique_lines(invoice_line).groupBy(F.col("invoiceid").alias("invoice_id")).agg(
+    tasks = task_count(invoice_line)
+    per_invoice = unique_lines(invoice_line, tasks).groupBy(F.col("invoiceid").alias("invoice_id")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(F.col("unitprice") * F.col("quantity")).alias("_lines")
     )
-    heads = unique_invoices(invoice).select(F.col("invoiceid").alias("invoice_id"), F.col("total").alias("header_total")).where(
+    heads = unique_invoices(invoice, tasks).select(F.col("invoiceid").alias("invoice_id"), F.col("total").alias("header_total")).where(
         F.col("header_total").isNotNull()
     )
     joined = heads.join(per_invoice, "invoice_id", "left").select(
