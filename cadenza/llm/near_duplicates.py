@@ -35,6 +35,16 @@ MEMBERS_PER_TASK = 500
 PART_TEXTS, PART_BYTES = 2048, 8_000_000
 
 
+# The tables here grow with the corpus. Their joins are merges, so that the driver doesn't collect one of
+# them for a broadcast: Spark takes a stored table's compressed size for its real one.
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.hint("merge")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    return _merged(materialize(rows, name))
+
+
 def weighted_shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text in rising order, their counts, and where each text's begin."""
     runs, rows = shingles(find_words(column), width)
@@ -118,7 +128,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     dealt = pairs.join(chunks, "head").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     heads = texts.withColumnsRenamed({"node": "head", "text": "head_text"}).join(chunks, "head")
     heads = heads.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    both = dealt.join(texts, "node").join(heads.drop("chunks"), ["head", "chunk"]).select("node", "head", "text", "head_text")
+    both = dealt.join(texts, "node").join(_merged(heads.drop("chunks")), ["head", "chunk"]).select("node", "head", "text", "head_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +149,7 @@ def _texts_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = nodes.join(texts.drop("bands"), "node")
     source = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string")).select("first_id", *_text_keys(), "text")
     same = [source.h1 == wanted.h1, source.h2 == wanted.h2, source.first_id.eqNullSafe(wanted.first_id)]
-    return source.join(wanted, same).select("node", "text")
+    return _merged(source).join(wanted, same).select("node", "text")
 
 
 def _compare_with_heads(buckets: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -151,10 +161,10 @@ def _compare_with_heads(buckets: DataFrame, texts: DataFrame, docs: DataFrame, s
     """
     heads = buckets.groupBy("bucket").agg(F.max(F.struct("meets", "node")).alias("head"))
     met = buckets.join(heads.select("bucket", F.col("head.node").alias("head")), "bucket").where("node <> head")
-    pairs = materialize(met.select("node", "head").distinct(), "pairs")
-    found = materialize(_texts_of(pairs.select("node").union(pairs.select("head")).distinct(), texts, docs), "compared-texts")
-    alike = materialize(_verified(pairs, found, similarity).distinct(), "alike")
-    return alike, materialize(met.join(alike, ["node", "head"], "left_anti").select("bucket", "node", "meets"), "buckets")
+    pairs = _stored(met.select("node", "head").distinct(), "pairs")
+    found = _stored(_texts_of(pairs.select("node").union(pairs.select("head")).distinct(), texts, docs), "compared-texts")
+    alike = _stored(_verified(pairs, found, similarity).distinct(), "alike")
+    return alike, _stored(met.join(alike, ["node", "head"], "left_anti").select("bucket", "node", "meets"), "buckets")
 
 
 def _rare_buckets(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +186,7 @@ def _rare_buckets(found: DataFrame) -> tuple[DataFrame, DataFrame]:
                 marks = pa.array([row.tobytes() for row in keys.astype(np.uint16)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel())), marks], names=["node", "keys", "marks"])
 
-    registers = materialize(found.mapInArrow(run, "node long, keys array<long>, marks binary"), "registers")
+    registers = _stored(found.mapInArrow(run, "node long, keys array<long>, marks binary"), "registers")
     keyed = registers.select("node", F.explode("keys").alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = keyed.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("shared"))
@@ -189,7 +199,7 @@ def _in_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFra
     """Deal the texts (node) of each group of two and more to blocks (group, low, high), so that any
     two texts of a group meet in one and a block holds about twice the limit at most."""
     parts = rows.groupBy(group).agg(F.ceil(F.sum(size) / limit).cast("int").alias("parts"), F.count(F.lit(1)).alias("texts"))
-    dealt = rows.join(parts.where("texts > 1").drop("texts"), group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    dealt = _merged(rows).join(parts.where("texts > 1").drop("texts"), group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
     return dealt.withColumn("other", F.explode(others)).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "part", "other")
 
@@ -324,23 +334,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     similarity. Within a group, each text is compared with all that it isn't joined with yet.
     """
     ship_library(docs.sparkSession)
-    sketches = materialize(_sketches(docs), "sketches")
+    sketches = _stored(_sketches(docs), "sketches")
     texts = sketches.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+    texts = _stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     banded = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = banded.join(sizes, "bucket")
-    shared = materialize(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("bucket", "node", "meets"), "buckets")
+    shared = _merged(banded.join(sizes, "bucket"))
+    shared = _stored(shared.join(shared.groupBy("node").agg(F.sum("size").alias("meets")), "node").select("bucket", "node", "meets"), "buckets")
     links, unlike = _compare_with_heads(shared, texts, docs, similarity)
     mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
-    found = materialize(_texts_of(mixed, texts, docs), "compared-texts")
+    found = _stored(_texts_of(mixed, texts, docs), "compared-texts")
     buckets, registers = _rare_buckets(found)
-    groups = materialize(_close_groups(buckets, registers), "groups")
-    links = links.union(materialize(_links_in_groups(groups, registers, found, similarity), "alike"))
-    roots = materialize(components(links.toDF("a", "b")), "components")
+    groups = _stored(_close_groups(buckets, registers), "groups")
+    links = links.union(_stored(_links_in_groups(groups, registers, found, similarity), "alike"))
+    roots = _stored(components(links.toDF("a", "b")), "components")
     keys = texts.select("h1", "h2", "node", "first_id")
-    rooted = keys.join(roots, "node")
+    rooted = _merged(keys.join(roots, "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
     classes = keys.join(rooted.join(least, "root").select("node", "class_id"), "node", "left")
     classes = classes.select("h1", "h2", F.coalesce("class_id", "first_id").alias("class_id"))
@@ -358,7 +368,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     h1, h2 = _text_keys()
     keyed = docs.where("text is not null").withColumns({"_key1": h1, "_key2": h2, "_key": F.col("doc_id").cast("long")})
     same = [F.col("_key1") == F.col("_h1"), F.col("_key2") == F.col("_h2"), F.col("_key").eqNullSafe(F.col("_id"))]
-    kept = keyed.join(keep, same, "left_semi").dropDuplicates(["_key1", "_key2", "_key"]).select(docs.columns)
+    kept = _merged(keyed).join(keep, same, "left_semi").dropDuplicates(["_key1", "_key2", "_key"]).select(docs.columns)
     return kept.unionByName(docs.where("text is null"))
 
 

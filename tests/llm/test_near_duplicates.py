@@ -119,3 +119,11 @@ def test_empty_table(spark):
 def test_shingles_count_repeats():
     runs, weights, rows = weighted_shingles(pa.array(["a b a b a b a b", None, "x", ""]), 2)
     assert sorted(weights[: rows[1]]) == [3, 4] and np.diff(rows).tolist() == [2, 0, 1, 0]
+
+
+def test_no_table_is_collected_for_a_join(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six {i % 7}", "x") for i in range(60)], SCHEMA)
+    assert "Broadcast" not in drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    stored = near_duplicates._stored(docs.select("doc_id", "band"), "pairs")
+    joined = stored.join(stored.groupBy("doc_id").count(), "doc_id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
