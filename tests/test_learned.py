@@ -188,3 +188,17 @@ def test_best_products_equal_scoring_all(spark, monkeypatch):
         expected |= {(i, place): t for place, (_, t) in enumerate(sorted(free)[:10], 1)}
     assert got == expected
     assert sum(compared) < 0.6 * 8 * 24
+
+
+def test_scoring_blocks_shuffles_no_pairs(spark, monkeypatch):
+    from cadenza.plans import learned
+
+    monkeypatch.setattr(learned, "CUSTOMERS_PER_BLOCK", 4)
+    monkeypatch.setattr(learned, "TRACKS_PER_BLOCK", 5)
+    plans, score = [], learned._best_unbought
+    monkeypatch.setattr(learned, "_best_unbought", lambda pairs, k: plans.append(pairs._jdf.queryExecution().executedPlan().toString()) or score(pairs, k))
+    people = spark.createDataFrame([(i, [1.0, float(i)], [i]) for i in range(12)], "customer_id long, taste array<float>, bought array<long>")
+    tracks = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "track_id long, traits array<float>")
+    got = {(r.customer_id, r["rank"]): r.track_id for r in learned.best_products(people, tracks, 2).collect()}
+    assert got == {(c, place): 20 - place for c in range(12) for place in (1, 2)}
+    assert "Exchange" not in plans[1]
