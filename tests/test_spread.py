@@ -12,3 +12,13 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
         rows = unique(table.union(table.where("invoiceid < 10"))).groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in rows) == 5000
         assert max(r["count"] for r in rows) < 200
+
+
+def test_bought_pairs_are_counted_in_tasks_that_follow_their_number(spark, monkeypatch):
+    from cadenza.plans.learned import track_copurchase_pairs
+
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    lines = spark.createDataFrame([(i, t) for i in range(2) for t in range(20)], "invoice_id long, track_id long")
+    found = track_copurchase_pairs(lines)
+    assert "REPARTITION_BY_NUM" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 38)" in plan
+    assert sorted(map(tuple, found.collect())) == [(a, b, 2) for a in range(20) for b in range(a + 1, 20)]
