@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal as D
 from itertools import product
@@ -10,6 +11,7 @@ from itertools import product
 import pyarrow.parquet as pq
 
 from cadenza import jobs
+from cadenza.operators import spread
 from cadenza.plans import dashboards
 
 
@@ -87,3 +89,10 @@ def test_similar_artists_equal_comparing_all(spark, odd):
         pairs = [(-len(buyers[a] & buyers[b]) / len(buyers[a] | buyers[b]), b) for b in buyers if a != b and len(buyers[a] & buyers[b]) >= 2]
         expected |= {(a, b, i, len(buyers[a] & buyers[b]), -s) for i, (s, b) in enumerate(sorted(pairs)[:10], 1)}
     assert expected and set(map(tuple, jobs.similar_artists(spark, odd).collect())) == expected
+
+
+def test_cube_deals_customers_by_the_number_of_lines(spark, monkeypatch, odd):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 8)
+    lines = jobs.Lazy(spark, odd).stg.invoice_line.count()
+    plan = jobs.revenue_cube(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"RepartitionByExpression \[customer_id#\d+L?\], {lines}\b", plan)
